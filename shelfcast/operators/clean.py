@@ -42,13 +42,8 @@ def pick_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame
     return agg.select(*keys, "_row.*").select(*df.columns)
 
 
-def clean_sales_daily(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
-    """Typed, de-duplicated daily sales rows.
-
-    Keys are normalised, dates parsed by the first matching format, measures
-    floored at 0 with null/NaN as 0; rows without a key or a readable date are
-    dropped; rows equal in every column are kept once.
-    """
+def typed_sales(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
+    """Row-by-row cleaning of sales (no de-duplication); also used on streams."""
     out = raw.select(
         parse_date("date", formats).alias("date"),
         normalize_sku("sku_id").alias("sku_id"),
@@ -58,7 +53,17 @@ def clean_sales_daily(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
         measure("revenue").alias("revenue"),
         F.col("loaded_at"),
     )
-    return out.where(F.col("sku_id").isNotNull() & F.col("date").isNotNull()).distinct()
+    return out.where(F.col("sku_id").isNotNull() & F.col("date").isNotNull())
+
+
+def clean_sales_daily(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
+    """Typed, de-duplicated daily sales rows.
+
+    Keys are normalised, dates parsed by the first matching format, measures
+    floored at 0 with null/NaN as 0; rows without a key or a readable date are
+    dropped; rows equal in every column are kept once.
+    """
+    return typed_sales(raw, formats).distinct()
 
 
 def sales_rejects(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
@@ -84,15 +89,9 @@ def sales_clean_report(raw: DataFrame, clean: DataFrame, formats=DATE_FORMATS) -
                         - F.col("dropped_bad_date") - F.col("rows_kept")))
 
 
-def clean_inventory_snapshots(raw: DataFrame, formats=DATE_FORMATS,
-                              keep: str = "first") -> DataFrame:
-    """One typed snapshot per (sku_id, date).
-
-    ``keep='first'`` keeps the first sent count (earliest ``loaded_at``);
-    ``keep='latest'`` keeps the last loaded one, so recounts win.
-    Equal ``loaded_at`` is settled by the largest counts, nulls last.
-    """
-    typed = raw.select(
+def typed_snapshots(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
+    """Row-by-row cleaning of stock counts (no choice among repeated keys)."""
+    return raw.select(
         parse_date("date", formats).alias("date"),
         normalize_sku("sku_id").alias("sku_id"),
         measure("on_hand_units").alias("on_hand_units"),
@@ -102,11 +101,28 @@ def clean_inventory_snapshots(raw: DataFrame, formats=DATE_FORMATS,
         nan_to_null("safety_level").alias("safety_level"),
         F.col("loaded_at"),
     ).where(F.col("sku_id").isNotNull() & F.col("date").isNotNull())
+
+
+SNAPSHOT_TIEBREAK = ("on_hand_units", "on_order_units", "lead_time_days", "reorder_point",
+                     "safety_level")
+
+
+def clean_inventory_snapshots(raw: DataFrame, formats=DATE_FORMATS,
+                              keep: str = "first") -> DataFrame:
+    """One typed snapshot per (sku_id, date).
+
+    ``keep='first'`` keeps the first sent count (earliest ``loaded_at``);
+    ``keep='latest'`` keeps the last loaded one, so recounts win.
+    Equal ``loaded_at`` is settled by the largest counts, nulls last.
+    """
+    return pick_snapshot(typed_snapshots(raw, formats), keep)
+
+
+def pick_snapshot(typed: DataFrame, keep: str = "first") -> DataFrame:
+    """One row per (sku_id, date) of typed stock counts, by load time then counts."""
     ts = F.unix_micros(F.col("loaded_at"))
     first = _asc(ts) if keep == "first" else _desc(ts)
-    order = [first] + [_desc(F.col(c)) for c in
-                       ("on_hand_units", "on_order_units", "lead_time_days",
-                        "reorder_point", "safety_level")]
+    order = [first] + [_desc(F.col(c)) for c in SNAPSHOT_TIEBREAK]
     return pick_first(typed, ["sku_id", "date"], order).select(
         "date", "sku_id", "on_hand_units", "on_order_units", "lead_time_days",
         "reorder_point", "safety_level", "loaded_at")

@@ -1,0 +1,47 @@
+"""Versioned tables for key-based upserts.
+
+A merge never rewrites the folder it reads: it writes version ``v=N+1``
+beside ``v=N`` and the newest committed version (one holding ``_SUCCESS``) is
+the table. A merge that dies half way leaves an uncommitted folder that the
+next run ignores and overwrites.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.sources.workspace import write_table
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def current_version(spark: SparkSession, path: str) -> int | None:
+    fs, p, jvm = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    best = None
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if not name.startswith("v="):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            continue
+        n = int(name[2:])
+        best = n if best is None or n > best else best
+    return best
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    v = current_version(spark, path)
+    return None if v is None else spark.read.parquet(f"{path}/v={v}")
+
+
+def commit(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
+    v = current_version(spark, path)
+    nxt = 0 if v is None else v + 1
+    write_table(df, f"{path}/v={nxt}")
+    return spark.read.parquet(f"{path}/v={nxt}")
