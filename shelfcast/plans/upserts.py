@@ -1,13 +1,16 @@
 """Key-based merges of nightly loads into persistent tables.
 
-* daily demand per (SKU, day): each night's sales load is merged; late rows
-  update the old day; merged load days are recorded, so a rerun skips them
-  and merging the same load twice changes nothing;
-* stock counts per (SKU, day): a later-loaded recount replaces the earlier
-  figure.
+* Daily demand per (SKU, day): each night's sales load (rows grouped by the
+  calendar day of ``loaded_at``) is merged into the table; a late row updates
+  its old day. A re-sent row is an exact copy, ``loaded_at`` included, so it
+  always falls in the same load and counts once after de-duplicating the load.
+  Loads already merged are listed inside the committed table version, so a
+  rerun skips them and merging the same load twice changes nothing.
+* Stock counts per (SKU, day): a later-loaded recount replaces the earlier
+  figure; applying the same rows again changes nothing.
 
-Only the keys a load touches are recomputed; the rest of the table is
-carried over into the next version unchanged.
+Each merge writes a new table version (see ``sources.versioned``); keys a
+load does not touch are carried over unchanged.
 """
 
 from __future__ import annotations
@@ -18,38 +21,45 @@ from pyspark.sql import functions as F
 from shelfcast.operators import clean
 from shelfcast.plans import stages
 from shelfcast.sources import versioned
-from shelfcast.sources.workspace import is_stored, table_path
+from shelfcast.sources.workspace import table_path
 
 DEMAND_SCHEMA = ("sku_id string, date date, units_sold double, revenue double, rows long, "
                  "last_loaded_at timestamp")
 
 
 def merge_sales_loads(spark: SparkSession, rows: DataFrame, base: str) -> DataFrame:
-    """Merge every not-yet-merged load day of cleaned sales rows into the demand table."""
-    ledger = base + "/_merged_loads"
+    """Merge every not-yet-merged load of cleaned sales rows into the demand table."""
     rows = rows.withColumn("load_day", F.to_date("loaded_at"))
-    if is_stored(spark, ledger):
-        rows = rows.join(spark.read.parquet(ledger), "load_day", "left_anti")
+    cur = versioned.read_part(spark, base, "table")
+    merged_loads = versioned.read_part(spark, base, "loads")
+    if merged_loads is not None:
+        rows = rows.join(F.broadcast(merged_loads), "load_day", "left_anti")
     pending = rows.distinct()
-    loads = pending.select("load_day").distinct()
+    loads = pending.select("load_day").distinct().persist()
     if loads.isEmpty():
-        cur = versioned.read_current(spark, base + "/table")
+        loads.unpersist()
         return cur if cur is not None else spark.createDataFrame([], DEMAND_SCHEMA)
-    (pending.repartition("load_day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("load_day")
-     .parquet(base + "/rows"))
-    touched = pending.select("sku_id", "date").distinct()
-    stored_rows = spark.read.parquet(base + "/rows").drop("load_day")
-    fresh = (stored_rows.join(touched, ["sku_id", "date"], "left_semi").distinct()
-             .groupBy("sku_id", "date")
-             .agg(F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"),
-                  F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("last_loaded_at")))
-    cur = versioned.read_current(spark, base + "/table")
-    merged = fresh if cur is None else \
-        cur.join(touched, ["sku_id", "date"], "left_anti").unionByName(fresh)
-    out = versioned.commit(spark, base + "/table", merged)
-    loads.write.mode("append").parquet(ledger)
-    return out
+    fresh = pending.groupBy("sku_id", "date").agg(
+        F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("last_loaded_at"))
+    if cur is None:
+        table = fresh
+    else:
+        o, n = cur.alias("o"), fresh.alias("n")
+        table = o.join(n, ["sku_id", "date"], "full").select(
+            "sku_id", "date",
+            (F.coalesce(F.col("o.units_sold"), F.lit(0.0))
+             + F.coalesce(F.col("n.units_sold"), F.lit(0.0))).alias("units_sold"),
+            (F.coalesce(F.col("o.revenue"), F.lit(0.0))
+             + F.coalesce(F.col("n.revenue"), F.lit(0.0))).alias("revenue"),
+            (F.coalesce(F.col("o.rows"), F.lit(0)) + F.coalesce(F.col("n.rows"), F.lit(0)))
+            .alias("rows"),
+            F.greatest(F.col("o.last_loaded_at"), F.col("n.last_loaded_at"))
+            .alias("last_loaded_at"))
+    all_loads = loads if merged_loads is None else merged_loads.unionByName(loads)
+    v = versioned.commit(spark, base, {"table": table, "loads": all_loads})
+    loads.unpersist()
+    return spark.read.parquet(f"{base}/v={v}/table")
 
 
 def daily_demand_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,14 +70,17 @@ def daily_demand_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def merge_snapshots(spark: SparkSession, incoming: DataFrame, base: str) -> DataFrame:
     """Upsert typed stock counts by (SKU, day); the latest load wins."""
-    cur = versioned.read_current(spark, base)
+    cur = versioned.read_part(spark, base, "table")
     if cur is None:
-        return versioned.commit(spark, base, clean.pick_snapshot(incoming, keep="latest"))
-    touched = incoming.select("sku_id", "date").distinct()
-    again = cur.join(touched, ["sku_id", "date"], "left_semi").select(*incoming.columns)
-    fresh = clean.pick_snapshot(again.unionByName(incoming), keep="latest")
-    keep = cur.join(touched, ["sku_id", "date"], "left_anti")
-    return versioned.commit(spark, base, keep.unionByName(fresh.select(*keep.columns)))
+        table = clean.pick_snapshot(incoming, keep="latest")
+    else:
+        touched = incoming.select("sku_id", "date").distinct()
+        again = cur.join(touched, ["sku_id", "date"], "left_semi").select(*incoming.columns)
+        fresh = clean.pick_snapshot(again.unionByName(incoming), keep="latest")
+        keep = cur.join(touched, ["sku_id", "date"], "left_anti")
+        table = keep.unionByName(fresh.select(*keep.columns))
+    v = versioned.commit(spark, base, {"table": table})
+    return spark.read.parquet(f"{base}/v={v}/table")
 
 
 def apply_snapshot_corrections(spark: SparkSession, source_dir: str) -> DataFrame:

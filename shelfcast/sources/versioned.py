@@ -1,9 +1,10 @@
 """Versioned tables for key-based upserts.
 
 A merge never rewrites the folder it reads: it writes version ``v=N+1``
-beside ``v=N`` and the newest committed version (one holding ``_SUCCESS``) is
-the table. A merge that dies half way leaves an uncommitted folder that the
-next run ignores and overwrites.
+beside ``v=N``. A version may hold several parts (the table, and a record of
+what was merged into it); it counts only once its ``_COMMITTED`` marker is
+written, after all parts. A merge that dies half way leaves an uncommitted
+folder that the next run ignores and replaces.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.workspace import write_table
 
+MARKER = "_COMMITTED"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -28,20 +31,26 @@ def current_version(spark: SparkSession, path: str) -> int | None:
         name = st.getPath().getName()
         if not name.startswith("v="):
             continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), MARKER)):
             continue
         n = int(name[2:])
         best = n if best is None or n > best else best
     return best
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+def read_part(spark: SparkSession, path: str, part: str = "table") -> DataFrame | None:
+    """A part of the newest committed version, or None when nothing is committed."""
     v = current_version(spark, path)
-    return None if v is None else spark.read.parquet(f"{path}/v={v}")
+    return None if v is None else spark.read.parquet(f"{path}/v={v}/{part}")
 
 
-def commit(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
+def commit(spark: SparkSession, path: str, parts: dict[str, DataFrame]) -> int:
+    """Write every part of the next version, then mark it committed; returns its number."""
     v = current_version(spark, path)
     nxt = 0 if v is None else v + 1
-    write_table(df, f"{path}/v={nxt}")
-    return spark.read.parquet(f"{path}/v={nxt}")
+    for name, df in parts.items():
+        write_table(df, f"{path}/v={nxt}/{name}")
+    fs, _, jvm = _fs(spark, path)
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/v={nxt}/{MARKER}"), True)
+    out.close()
+    return nxt

@@ -1,6 +1,6 @@
 """Where jobs store their tables, models and run records.
 
-Stored tables live under a shared folder: the ``shelfcast.output.dir`` setting
+Stored tables live under a shared folder: the ``spark.shelfcast.output.dir`` setting
 when given, else ``<spark.checkpoint.dir>/shelfcast``. On a cluster that folder
 must be shared storage (HDFS, object store); the checkpoint directory is the
 one the cluster already names for that purpose. Only in local mode, when no
@@ -20,7 +20,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "shelfcast.output.dir"
+OUTPUT_DIR_CONF = "spark.shelfcast.output.dir"
 
 _PKG_ROOT = Path(__file__).resolve().parent.parent
 
@@ -46,7 +46,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return d
     if not sc.master.startswith("local"):
         raise RuntimeError(
-            "set spark.checkpoint.dir (or shelfcast.output.dir) to a shared folder")
+            "set spark.checkpoint.dir (or spark.shelfcast.output.dir) to a shared folder")
     d = tempfile.mkdtemp(prefix="shelfcast-ckpt-")
     sc.setCheckpointDir(d)
     return d

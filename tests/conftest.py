@@ -21,7 +21,7 @@ def spark():
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.ui.enabled", "false")
          .config("spark.driver.memory", "6g")
-         .config("shelfcast.output.dir", out)
+         .config("spark.shelfcast.output.dir", out)
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():
