@@ -98,7 +98,7 @@ def typed_snapshots(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
         measure("on_order_units").alias("on_order_units"),
         measure("lead_time_days").alias("lead_time_days"),
         measure("reorder_point").alias("reorder_point"),
-        nan_to_null("safety_level").alias("safety_level"),
+        F.col("safety_level").cast("double").alias("safety_level"),
         F.col("loaded_at"),
     ).where(F.col("sku_id").isNotNull() & F.col("date").isNotNull())
 

@@ -47,10 +47,13 @@ def blocked_window(df: DataFrame, key: str, pos_col: str, halo: int,
     ``build`` receives a window partitioned by (key, block) and ordered by
     position; frames must not reach more than ``halo`` rows back.
     """
-    blk = F.floor((F.col(pos_col) - 1) / F.lit(block_rows)).cast("long")
+    q = F.col(pos_col) - 1
+    blk = F.floor(q / F.lit(block_rows)).cast("long")
     base = df.withColumn("_blk", blk).withColumn("_halo", F.lit(False))
-    in_halo = ((F.col(pos_col) - 1) % block_rows) >= (block_rows - halo)
-    copies = (df.where(in_halo).withColumn("_blk", blk + 1)
+    # A row is also needed by every later block starting at most ``halo`` rows after it.
+    last_needing = F.floor((q + halo) / F.lit(block_rows)).cast("long")
+    copies = (df.where(last_needing > blk)
+              .withColumn("_blk", F.explode(F.sequence(blk + 1, last_needing)))
               .withColumn("_halo", F.lit(True)))
     both = base.unionByName(copies) if halo > 0 else base
     w = Window.partitionBy(key, "_blk").orderBy(pos_col)

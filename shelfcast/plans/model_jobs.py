@@ -48,8 +48,12 @@ def _features(spark, source_dir, panel):
 def backtest_gbt_models(spark: SparkSession, source_dir: str, k: int = 5,
                         settings: models.BoostingSettings = models.DEFAULT_SETTINGS
                         ) -> DataFrame:
-    """Both tree models over the rolling-origin folds, per fold and pooled."""
-    panel = training_panel(spark, source_dir)
+    """Both tree models over the rolling-origin folds, per fold and pooled.
+
+    Rows with any null feature are dropped per fold; a SKU with under 52
+    weeks has no 52-week lag, so it never enters a backtest.
+    """
+    panel = stages.weekly_panel(spark, source_dir)
     folds = forecast.rolling_origin_folds(panel, k)
     feats = _features(spark, source_dir, panel)
     return models.backtest_models(feats, folds, _dir(spark, source_dir, "folds", settings),
@@ -95,8 +99,13 @@ LEADERBOARD_COLUMNS = ["model", "cv_wape", "baseline_wape", "improvement",
 
 def train_champion(spark: SparkSession, source_dir: str, k: int = 5, on_short: str = "skip",
                    settings: models.BoostingSettings = models.DEFAULT_SETTINGS) -> DataFrame:
-    """Whole training job; stores fold results, leaderboard, champion model and manifest."""
-    panel = training_panel(spark, source_dir, on_short)
+    """Whole training job; stores fold results, leaderboard, champion model and manifest.
+
+    Backtests use the whole panel; SKUs under 52 weeks stop the job
+    (``on_short='error'``) or are left out of the final refit (``'skip'``).
+    """
+    training_panel(spark, source_dir, on_short)
+    panel = stages.weekly_panel(spark, source_dir)
     folds = forecast.rolling_origin_folds(panel, k)
     naive = forecast.backtest_seasonal_naive(panel, folds)
     trees = models.backtest_models(_features(spark, source_dir, panel), folds,
