@@ -13,6 +13,20 @@ DAILY_ORDER = ["date", "loaded_at", "units_sold", "unit_price", "revenue", "prom
 
 STOCK_COLUMNS = ["on_hand_units", "on_order_units", "lead_time_days", "reorder_point"]
 
+# Largest per-SKU dimension table broadcast to every task (about 100 bytes a row).
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def per_sku_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A one-row-per-SKU table to join onto fact rows by ``sku_id`` alone.
+
+    Broadcast when its row count (checked) is within ``max_rows``: a shuffle
+    join on ``sku_id`` alone would send every row of a best seller to one
+    task. Beyond that size the shuffle join stays and adaptive execution
+    splits skewed partitions (``spark.sql.adaptive.skewJoin.enabled``).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
 
 def asof_stock(keys: DataFrame, snapshots: DataFrame, payload=STOCK_COLUMNS) -> DataFrame:
     """For each distinct (sku_id, date) key: the SKU's latest snapshot dated on or before it.
@@ -52,11 +66,11 @@ def daily_base(sales: DataFrame, master: DataFrame, calendar: DataFrame,
                snapshots: DataFrame) -> DataFrame:
     """Sales rows joined to product, calendar and last known stock, with date parts.
 
-    The calendar is one row per date of a bounded span, so it is broadcast.
-    The master grows with the SKU count; adaptive execution picks the join.
+    The calendar is one row per date of a bounded span, so it is broadcast;
+    the master is broadcast after a size check (see :func:`per_sku_side`).
     """
-    m = master.select("sku_id", "product_name", "category", "list_price",
-                      F.col("reorder_point").alias("_master_rp"))
+    m = per_sku_side(master.select("sku_id", "product_name", "category", "list_price",
+                                   F.col("reorder_point").alias("_master_rp")))
     cal = F.broadcast(calendar.select("date", "day_name", "is_weekend", "is_holiday"))
     stock = asof_stock(sales, snapshots)
     d = F.col("date")

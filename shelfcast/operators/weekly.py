@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.expr import last_non_null
-
-from shelfcast.operators.joins import DAILY_ORDER
+from shelfcast.operators.joins import DAILY_ORDER, per_sku_side
+from shelfcast.operators.rankings import global_rank
 
 PANEL_CARRIED = ["product_name", "category", "list_price", "reorder_point", "on_hand_units",
                  "on_order_units", "lead_time_days", "promotion"]
@@ -88,19 +88,20 @@ CALENDAR_FEATURE_COLUMNS = ["sku_id", "week_start", "year", "month", "week", "qu
 
 
 def encode_sku(panel: DataFrame) -> DataFrame:
-    """0-based SKU codes in text order of sku_id.
+    """0-based SKU codes in text order of sku_id (code-point order), without gaps.
 
-    Runs over distinct SKUs only (one row per SKU), so the global ordering
-    window sees a table the size of the product range, not of the sales.
+    The distinct SKUs are sorted across the cluster and numbered from
+    per-partition offsets, so no single task holds the product range.
     """
     skus = panel.select("sku_id").where(F.col("sku_id").isNotNull()).distinct()
-    w = Window.orderBy("sku_id")
-    return skus.select("sku_id", (F.row_number().over(w) - 1).cast("int").alias("sku_code"))
+    ranked = global_rank(skus, [F.col("sku_id").asc()], "_r")
+    return ranked.select("sku_id", (F.col("_r") - 1).cast("int").alias("sku_code"))
 
 
 def apply_codes(df: DataFrame, codes: DataFrame) -> DataFrame:
     """Adds ``sku_id_enc``; SKUs missing from the code table get -1."""
-    return (df.join(codes.withColumnRenamed("sku_code", "sku_id_enc"), "sku_id", "left")
+    side = per_sku_side(codes.withColumnRenamed("sku_code", "sku_id_enc"))
+    return (df.join(side, "sku_id", "left")
             .withColumn("sku_id_enc", F.coalesce(F.col("sku_id_enc"), F.lit(-1)).cast("double")))
 
 

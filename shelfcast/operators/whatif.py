@@ -7,15 +7,17 @@ are array sums on the row and never need a per-week table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.expr import (
     band,
+    blank_to_null,
     clip,
     first_match,
     nan_to_null,
     pct,
+    rank_of,
     round_half_even as r2,
     strip,
 )
@@ -179,10 +181,6 @@ def filter_by_dimensions(screened: DataFrame, category: str = "ALL", sku_id: str
 
 def facet_values(screened: DataFrame) -> DataFrame:
     """Distinct non-blank filter values per facet, in text (or severity) order."""
-    from pyspark.sql import Window
-
-    from shelfcast.functions.expr import blank_to_null, rank_of
-
     parts = None
     for facet, expr in (("category", F.upper(blank_to_null("category"))),
                         ("sku_id", blank_to_null("sku_id")),
