@@ -29,7 +29,7 @@ DATE_FORMATS = (
     "yyyy-M-d'T'HH:mm:ss.SSSSSS",
 )
 
-_EDGE_SPACE = r"^[\s ]+|[\s ]+$"
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def col_(c: str | Column) -> Column:

@@ -30,6 +30,12 @@ def clean_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaned
 
 
+def sales_clean_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows read, kept, and dropped for a bad key, a bad date or as repeats, in one row."""
+    raw = stages.raw(spark, source_dir, "sales_daily")
+    return clean.sales_clean_report(raw, stages.clean_sales(spark, source_dir))
+
+
 def clean_inventory_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     return stages.clean_snapshots(spark, source_dir, refresh=True)
 

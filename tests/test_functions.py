@@ -44,3 +44,13 @@ def test_round_half_even_matches_numpy(spark):
     got = [r[0] for r in df.select(round_half_even(F.col("x"))).collect()]
     want = [float(np.round(v, 2)) for v in vals]
     assert got == want
+
+
+def test_strip_removes_unicode_edge_space(spark):
+    from shelfcast.functions.expr import strip
+
+    # Made-up labels with tab, no-break and ideographic spaces at the edges.
+    cases = [("\t Bath ", "Bath"), ("　decor ", "decor"), ("Café Vase 44", "Café Vase 44"),
+             (" a b ", "a b")]
+    df = spark.createDataFrame([(c,) for c, _ in cases], "s string")
+    assert [r[0] for r in df.select(strip("s")).collect()] == [e for _, e in cases]
