@@ -6,8 +6,6 @@ so the expressions stay inside whole-stage code generation.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,9 +66,6 @@ def measure(c: str | Column, default: float = 0.0) -> Column:
     return F.greatest(F.coalesce(nan_to_null(c), F.lit(default)), F.lit(0.0))
 
 
-def zero_if_null(c: str | Column) -> Column:
-    return F.coalesce(nan_to_null(c), F.lit(0.0))
-
 
 def clip(c: Column, lo: float, hi: float) -> Column:
     return F.least(F.greatest(c, F.lit(float(lo))), F.lit(float(hi)))
@@ -115,10 +110,6 @@ def rank_of(c: Column, order, missing: int = 99) -> Column:
     return F.coalesce(F.try_element_at(m, c), F.lit(missing))
 
 
-def safe_div(a: Column, b: Column, default: float | None = 0.0) -> Column:
-    d = F.lit(None).cast("double") if default is None else F.lit(float(default))
-    return F.when((b.isNull()) | (b == 0), d).otherwise(a / b)
-
 
 def wape(actual: Column, predicted: Column) -> Column:
     """Aggregate: 100 x sum|a - p| / sum|a|; null when empty or the divisor is 0."""
@@ -142,9 +133,6 @@ def count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def any_of(conds) -> Column:
-    return reduce(lambda a, b: a | b, conds)
-
 
 def last_non_null(value: Column, order: Column) -> Column:
     """Aggregate: the value of the row with the greatest ``order`` among non-null values."""

@@ -14,7 +14,6 @@ from shelfcast.functions.expr import (
     blank_to_null,
     count_if,
     measure,
-    nan_to_null,
     normalize_sku,
     parse_date,
     strip,

@@ -54,3 +54,14 @@ def test_strip_removes_unicode_edge_space(spark):
              (" a b ", "a b")]
     df = spark.createDataFrame([(c,) for c, _ in cases], "s string")
     assert [r[0] for r in df.select(strip("s")).collect()] == [e for _, e in cases]
+
+
+def test_display_formats(spark):
+    from shelfcast.functions.format import format_currency, format_date, format_percentage
+
+    df = spark.createDataFrame([("12345.6", "2024-03-05"), ("x", "not a date"), (None, None)],
+                               "v string, d string")
+    got = [tuple(r) for r in df.select(format_currency("v"), format_percentage("v"),
+                                       format_date("d")).collect()]
+    assert got == [("12,345.60", "12345.60 %", "05-03-2024"), ("0.00", "0.00 %", "not a date"),
+                   ("0.00", "0.00 %", None)]
