@@ -22,6 +22,9 @@ NEEDS = {
     "seasonal_naive_fallback": ["_clean_sales", "_panel"],
     "seasonal_naive_rows": ["_clean_sales", "_panel"],
     "composite_risk": ["_clean_sales", "_panel"],
+    "build_daily_table": ["_clean_sales", "_panel"],
+    "weekly_lag_features": ["_clean_sales", "_panel"],
+    "sku_supply_risk": ["_clean_sales", "_panel"],
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 
 
@@ -15,6 +16,8 @@ def _norm(v):
         return ("t", v.isoformat())
     if v is None:
         return ("", "")
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return ("", "")
