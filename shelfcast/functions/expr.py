@@ -6,6 +6,8 @@ so the expressions stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,10 +46,44 @@ def blank_to_null(c: str | Column) -> Column:
     return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
 
 
+def format_shape(fmt: str) -> str:
+    """A regex every text parseable by ``fmt`` matches: digit runs and literal separators.
+
+    Used to skip parse attempts that cannot succeed; a failed parse is far
+    costlier than a regex test.
+    """
+    out, i = [], 0
+    while i < len(fmt):
+        ch = fmt[i]
+        if ch == "'":
+            j = fmt.index("'", i + 1)
+            out.append(re.escape(fmt[i + 1:j]))
+            i = j + 1
+            continue
+        if ch.isalpha():
+            j = i
+            while j < len(fmt) and fmt[j] == ch:
+                j += 1
+            n = j - i
+            # Years, hours, minutes and seconds take exactly their width; day,
+            # month and fraction digits may run longer (Spark's parser accepts it).
+            out.append(rf"\d{{{n}}}" if ch in "yHhms" else r"\d+")
+            i = j
+            continue
+        out.append(re.escape(ch))
+        i += 1
+    return "^" + "".join(out) + "$"
+
+
 def parse_date(c: str | Column, formats=DATE_FORMATS) -> Column:
-    """Text to DATE by the first matching pattern; null when none matches."""
+    """Text to DATE by the first matching pattern; null when none matches.
+
+    Each pattern is tried only on text of its shape, so a row costs one or
+    two parse attempts instead of one per pattern; the first pattern that
+    yields a valid date still wins.
+    """
     s = strip(col_(c).cast("string"))
-    return F.coalesce(*[F.try_to_date(s, f) for f in formats])
+    return F.coalesce(*[F.when(s.rlike(format_shape(f)), F.try_to_date(s, f)) for f in formats])
 
 
 def normalize_sku(c: str | Column) -> Column:

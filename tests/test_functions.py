@@ -65,3 +65,25 @@ def test_display_formats(spark):
                                        format_date("d")).collect()]
     assert got == [("12,345.60", "12345.60 %", "05-03-2024"), ("0.00", "0.00 %", "not a date"),
                    ("0.00", "0.00 %", None)]
+
+
+def test_shape_dispatch_equals_trying_every_format(spark):
+    from shelfcast.functions.expr import DATE_FORMATS, strip
+
+    rnd = random.Random(1)
+    parts = ["1", "02", "12", "13", "31", "2023", "23", "0023", "003", "2024", "99", "12023"]
+    seps = ["-", "/", " ", "T", ":"]
+    texts = []
+    for _ in range(3000):
+        k = rnd.choice([3, 3, 3, 4, 6])
+        t = parts[rnd.randrange(len(parts))]
+        for _ in range(k - 1):
+            t += rnd.choice(seps[:2] if rnd.random() < 0.8 else seps) + rnd.choice(parts)
+        texts.append(t)
+    texts += ["2023-01-03 00:00:00", "03-01-2023 10:00:00", "2023-01-03T10:11:12",
+              "2023-01-03T10:11:12.5", " 2023-1-3 ", "29-02-2023", "29-02-2024"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    s = strip(F.col("s"))
+    naive = F.coalesce(*[F.try_to_date(s, f) for f in DATE_FORMATS])
+    bad = df.where(~parse_date("s").eqNullSafe(naive)).count()
+    assert bad == 0
