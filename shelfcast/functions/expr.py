@@ -29,7 +29,9 @@ DATE_FORMATS = (
     "yyyy-M-d'T'HH:mm:ss.SSSSSS",
 )
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Characters trimmed from text ends: every Unicode white-space character
+# (the set Python's ``str.strip()`` removes), tab and no-break space included.
+WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 
 def col_(c: str | Column) -> Column:
@@ -37,8 +39,12 @@ def col_(c: str | Column) -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Trim spaces, tabs and other white space at both ends (``trim`` keeps tabs)."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    """Trim spaces, tabs and other white space at both ends (plain ``trim`` keeps tabs).
+
+    ``btrim`` with a character set is a simple scan, cheap enough to repeat
+    inside conditional branches where Spark cannot share subexpressions.
+    """
+    return F.btrim(col_(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c: str | Column) -> Column:

@@ -6,7 +6,7 @@ returns the cleaned DataFrame; writing is left to the jobs in ``plans``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.functions.expr import (
@@ -41,9 +41,8 @@ def pick_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame
     return agg.select(*keys, "_row.*").select(*df.columns)
 
 
-def typed_sales(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
-    """Row-by-row cleaning of sales (no de-duplication); also used on streams."""
-    out = raw.select(
+def _typed_sales_all(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
+    return raw.select(
         parse_date("date", formats).alias("date"),
         normalize_sku("sku_id").alias("sku_id"),
         measure("units_sold").alias("units_sold"),
@@ -52,7 +51,29 @@ def typed_sales(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
         measure("revenue").alias("revenue"),
         F.col("loaded_at"),
     )
-    return out.where(F.col("sku_id").isNotNull() & F.col("date").isNotNull())
+
+
+def typed_sales(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
+    """Row-by-row cleaning of sales (no de-duplication); also used on streams."""
+    return _typed_sales_all(raw, formats).where(
+        F.col("sku_id").isNotNull() & F.col("date").isNotNull())
+
+
+def clean_sales_observed(raw: DataFrame, formats=DATE_FORMATS):
+    """Cleaned sales plus an ``Observation`` that counts rows read and dropped per reason.
+
+    The counts are gathered in the same pass that produces the cleaned rows
+    (filled in once the result is written); the observation also keeps the
+    validity filter above the parsing, so each value is parsed once.
+    """
+    obs = Observation("sales_cleaning")
+    typed = _typed_sales_all(raw, formats).observe(
+        obs, F.count(F.lit(1)).alias("rows_read"),
+        count_if(F.col("sku_id").isNull()).alias("dropped_bad_key"),
+        count_if(F.col("sku_id").isNotNull() & F.col("date").isNull())
+        .alias("dropped_bad_date"))
+    cleaned = typed.where(F.col("sku_id").isNotNull() & F.col("date").isNotNull()).distinct()
+    return cleaned, obs
 
 
 def clean_sales_daily(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
@@ -85,7 +106,9 @@ def sales_clean_report(raw: DataFrame, clean: DataFrame, formats=DATE_FORMATS) -
     k = clean.agg(F.count(F.lit(1)).alias("rows_kept"))
     return (r.crossJoin(k)
             .withColumn("dropped_repeats", F.col("rows_read") - F.col("dropped_bad_key")
-                        - F.col("dropped_bad_date") - F.col("rows_kept")))
+                        - F.col("dropped_bad_date") - F.col("rows_kept"))
+            .select("rows_read", "rows_kept", "dropped_bad_key", "dropped_bad_date",
+                    "dropped_repeats"))
 
 
 def typed_snapshots(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import clean, forecast, joins, weekly
 from shelfcast.plans import stages
 from shelfcast.sources import extracts
+from shelfcast.sources.workspace import is_stored, table_path, write_table
 
 
 def load_extracts_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -22,18 +23,33 @@ def load_extracts_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleans the sales extract, stores it with a row-count report."""
+    """Cleans the sales extract and stores it with a row-count report from the same pass."""
     raw = stages.raw(spark, source_dir, "sales_daily")
-    cleaned = stages.clean_sales(spark, source_dir, refresh=True)
-    stages.save(spark, source_dir, "reports/sales_clean_report",
-                clean.sales_clean_report(raw, cleaned))
-    return cleaned
+    cleaned, obs = clean.clean_sales_observed(raw)
+    path = table_path(spark, source_dir, "clean/sales_daily")
+    write_table(cleaned, path)
+    stored = spark.read.parquet(path)
+    m = obs.get
+    kept = stored.count()
+    report = spark.createDataFrame(
+        [(m["rows_read"], kept, m["dropped_bad_key"], m["dropped_bad_date"],
+          m["rows_read"] - m["dropped_bad_key"] - m["dropped_bad_date"] - kept)],
+        "rows_read long, rows_kept long, dropped_bad_key long, dropped_bad_date long, "
+        "dropped_repeats long")
+    stages.save(spark, source_dir, "reports/sales_clean_report", report)
+    return stored
 
 
 def sales_clean_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows read, kept, and dropped for a bad key, a bad date or as repeats, in one row."""
-    raw = stages.raw(spark, source_dir, "sales_daily")
-    return clean.sales_clean_report(raw, stages.clean_sales(spark, source_dir))
+    """Rows read, kept, and dropped for a bad key, a bad date or as repeats, in one row.
+
+    Written by the sales cleaning job from the same pass; run that job first
+    when no report is stored yet.
+    """
+    path = table_path(spark, source_dir, "reports/sales_clean_report")
+    if not is_stored(spark, path):
+        clean_sales_daily(spark, source_dir)
+    return spark.read.parquet(path)
 
 
 def clean_inventory_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
