@@ -74,6 +74,7 @@ def daily_base(sales: DataFrame, master: DataFrame, calendar: DataFrame,
     cal = F.broadcast(calendar.select("date", "day_name", "is_weekend", "is_holiday"))
     stock = asof_stock(sales, snapshots)
     d = F.col("date")
+    extra = [c for c in ("sku_row",) if c in sales.columns]
     return (sales.join(m, "sku_id", "left")
             .join(cal, "date", "left")
             .join(stock.drop("snapshot_date"), ["sku_id", "date"], "left")
@@ -84,7 +85,7 @@ def daily_base(sales: DataFrame, master: DataFrame, calendar: DataFrame,
                     "lead_time_days",
                     F.year(d).alias("year"), F.month(d).alias("month_num"),
                     F.weekofyear(d).alias("week_num"), monday_weekday(d).alias("day_of_week"),
-                    week_start(d).alias("week_start")))
+                    week_start(d).alias("week_start"), *extra))
 
 
 def add_daily_position(df: DataFrame) -> DataFrame:
@@ -94,7 +95,10 @@ def add_daily_position(df: DataFrame) -> DataFrame:
 
 
 def add_daily_lags(df: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """lag_1, lag_7 and strict rolling means of the previous 7 and 28 rows (0 unless full)."""
+    """lag_1, lag_7 and strict rolling means of the previous 7 and 28 rows (0 unless full).
+
+    Rows are numbered first unless they already carry ``sku_row``.
+    """
 
     def build(w):
         out = {"lag_1": F.lag("units_sold", 1).over(w), "lag_7": F.lag("units_sold", 7).over(w)}
@@ -104,7 +108,8 @@ def add_daily_lags(df: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataF
                                               F.avg("units_sold").over(f)).otherwise(F.lit(0.0))
         return out
 
-    return blocked_window(add_daily_position(df), "sku_id", "sku_row", 28, build, block_rows)
+    positioned = df if "sku_row" in df.columns else add_daily_position(df)
+    return blocked_window(positioned, "sku_id", "sku_row", 28, build, block_rows)
 
 
 DAILY_COLUMNS = ["date", "sku_id", "units_sold", "unit_price", "promotion", "revenue",
@@ -116,6 +121,10 @@ DAILY_COLUMNS = ["date", "sku_id", "units_sold", "unit_price", "promotion", "rev
 
 def build_daily_table(sales: DataFrame, master: DataFrame, calendar: DataFrame,
                       snapshots: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """The main daily table: cleaned sales + dimensions + stock + date parts + demand lags."""
-    base = daily_base(sales, master, calendar, snapshots)
+    """The main daily table: cleaned sales + dimensions + stock + date parts + demand lags.
+
+    Rows are numbered on the cleaned sales alone (their order uses only sales
+    columns), so the dimension and stock joins run once.
+    """
+    base = daily_base(add_daily_position(sales), master, calendar, snapshots)
     return add_daily_lags(base, block_rows).select(*DAILY_COLUMNS, "sku_row")
