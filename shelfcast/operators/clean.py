@@ -53,10 +53,26 @@ def _typed_sales_all(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
     )
 
 
-def typed_sales(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
-    """Row-by-row cleaning of sales (no de-duplication); also used on streams."""
-    return _typed_sales_all(raw, formats).where(
-        F.col("sku_id").isNotNull() & F.col("date").isNotNull())
+def _observed(typed: DataFrame, observation) -> DataFrame:
+    return typed.observe(
+        observation, F.count(F.lit(1)).alias("rows_read"),
+        count_if(F.col("sku_id").isNull()).alias("dropped_bad_key"),
+        count_if(F.col("sku_id").isNotNull() & F.col("date").isNull())
+        .alias("dropped_bad_date"))
+
+
+def typed_sales(raw: DataFrame, formats=DATE_FORMATS, observation=None) -> DataFrame:
+    """Row-by-row cleaning of sales (no de-duplication); also used on streams.
+
+    With ``observation`` (an ``Observation``, or a metric name on a stream)
+    the rows read and dropped per reason are counted in the same pass; the
+    observation also keeps the validity filter above the parsing, so each
+    value is parsed once.
+    """
+    typed = _typed_sales_all(raw, formats)
+    if observation is not None:
+        typed = _observed(typed, observation)
+    return typed.where(F.col("sku_id").isNotNull() & F.col("date").isNotNull())
 
 
 def clean_sales_observed(raw: DataFrame, formats=DATE_FORMATS):
@@ -67,13 +83,7 @@ def clean_sales_observed(raw: DataFrame, formats=DATE_FORMATS):
     validity filter above the parsing, so each value is parsed once.
     """
     obs = Observation("sales_cleaning")
-    typed = _typed_sales_all(raw, formats).observe(
-        obs, F.count(F.lit(1)).alias("rows_read"),
-        count_if(F.col("sku_id").isNull()).alias("dropped_bad_key"),
-        count_if(F.col("sku_id").isNotNull() & F.col("date").isNull())
-        .alias("dropped_bad_date"))
-    cleaned = typed.where(F.col("sku_id").isNotNull() & F.col("date").isNotNull()).distinct()
-    return cleaned, obs
+    return typed_sales(raw, formats, obs).distinct(), obs
 
 
 def clean_sales_daily(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:

@@ -15,7 +15,8 @@ load does not touch are carried over unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import clean
@@ -34,10 +35,11 @@ def merge_sales_loads(spark: SparkSession, rows: DataFrame, base: str) -> DataFr
     merged_loads = versioned.read_part(spark, base, "loads")
     if merged_loads is not None:
         rows = rows.join(F.broadcast(merged_loads), "load_day", "left_anti")
-    pending = rows.distinct()
-    loads = pending.select("load_day").distinct().persist()
+    # The pending rows feed both the load list and the merge: keep them once.
+    pending = rows.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    loads = pending.select("load_day").distinct()
     if loads.isEmpty():
-        loads.unpersist()
+        pending.unpersist()
         return cur if cur is not None else spark.createDataFrame([], DEMAND_SCHEMA)
     fresh = pending.groupBy("sku_id", "date").agg(
         F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"),
@@ -58,12 +60,13 @@ def merge_sales_loads(spark: SparkSession, rows: DataFrame, base: str) -> DataFr
             .alias("last_loaded_at"))
     all_loads = loads if merged_loads is None else merged_loads.unionByName(loads)
     v = versioned.commit(spark, base, {"table": table, "loads": all_loads})
-    loads.unpersist()
+    pending.unpersist()
     return spark.read.parquet(f"{base}/v={v}/table")
 
 
 def daily_demand_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = clean.typed_sales(stages.raw(spark, source_dir, "sales_daily"))
+    rows = clean.typed_sales(stages.raw(spark, source_dir, "sales_daily"),
+                             observation=Observation("sales_loads"))
     out = merge_sales_loads(spark, rows, table_path(spark, source_dir, "upsert/daily_demand"))
     return out.select("sku_id", "date", "units_sold", "revenue", "rows", "last_loaded_at")
 
