@@ -92,12 +92,19 @@ def is_stored(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path + "/_SUCCESS")
 
 
-def write_table(df: DataFrame, path: str, partition_by=None) -> None:
-    """Overwrite a Parquet table; the commit protocol makes a rerun after a lost task safe."""
-    w = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> None:
+    """Overwrite a table (Parquet, or CSV with a header for hand-off to other tools).
+
+    The output commit protocol makes a rerun after a lost task or job safe.
+    """
+    w = df.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        # Keep text exactly as it is: the CSV writer trims by default.
+        w = (w.option("header", True).option("ignoreLeadingWhiteSpace", False)
+             .option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.save(path)
 
 
 def store(spark: SparkSession, df: DataFrame, path: str, refresh: bool = True,

@@ -48,3 +48,17 @@ def test_snapshot_corrections_latest_wins(spark, data_dir):
     assert out.groupBy("sku_id", "date").count().where("count > 1").count() == 0
     again = upserts.apply_snapshot_corrections(spark, src)
     assert same_rows([tuple(r) for r in out.collect()], [tuple(r) for r in again.collect()])[0]
+
+
+def test_csv_round_trip(spark, tmp_path):
+    from shelfcast.sources import extracts
+    from shelfcast.sources.workspace import write_table
+
+    # Made-up rows with a padded key, a day-first date and a blank price.
+    df = spark.createDataFrame([(" 101 ", "05-01-2024", "3", ""), ("102.0", "2024-01-06", "1", "2.5")],
+                               "sku_id string, date string, units_sold string, unit_price string")
+    write_table(df, str(tmp_path / "sales_daily.csv"), fmt="csv")
+    back = extracts.read_extract(spark, str(tmp_path), "sales_daily")
+    rows = sorted(tuple(r) for r in back.select("sku_id", "date", "units_sold", "unit_price")
+                  .collect())
+    assert rows == [(" 101 ", "05-01-2024", 3.0, None), ("102.0", "2024-01-06", 1.0, 2.5)]
