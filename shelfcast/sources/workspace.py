@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,8 +120,21 @@ def store(spark: SparkSession, df: DataFrame, path: str, refresh: bool = True,
     return spark.read.parquet(path)
 
 
+_LOCKS: dict[str, threading.RLock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock_for(path: str) -> threading.RLock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(path, threading.RLock())
+
+
 def read_or_build(spark: SparkSession, path: str, build, refresh: bool = False) -> DataFrame:
-    """Reuse a stored table, else build it with ``build()`` and store it."""
-    if not refresh and is_stored(spark, path):
-        return spark.read.parquet(path)
-    return store(spark, build(), path, refresh=True)
+    """Reuse a stored table, else build it with ``build()`` and store it.
+
+    Jobs running on several threads of one driver build a given stage once.
+    """
+    with _lock_for(path):
+        if not refresh and is_stored(spark, path):
+            return spark.read.parquet(path)
+        return store(spark, build(), path, refresh=True)
