@@ -24,9 +24,12 @@ def load_extracts_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleans the sales extract and stores it with a row-count report from the same pass."""
+    path = table_path(spark, source_dir, "clean/sales_daily")
+    report_path = table_path(spark, source_dir, "reports/sales_clean_report")
+    if is_stored(spark, path) and is_stored(spark, report_path):
+        return spark.read.parquet(path)
     raw = stages.raw(spark, source_dir, "sales_daily")
     cleaned, obs = clean.clean_sales_observed(raw)
-    path = table_path(spark, source_dir, "clean/sales_daily")
     write_table(cleaned, path)
     stored = spark.read.parquet(path)
     m = obs.get
@@ -53,15 +56,15 @@ def sales_clean_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_inventory_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stages.clean_snapshots(spark, source_dir, refresh=True)
+    return stages.clean_snapshots(spark, source_dir)
 
 
 def clean_sku_master(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stages.clean_master(spark, source_dir, refresh=True)
+    return stages.clean_master(spark, source_dir)
 
 
 def clean_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stages.clean_calendar(spark, source_dir, refresh=True)
+    return stages.clean_calendar(spark, source_dir)
 
 
 def sales_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

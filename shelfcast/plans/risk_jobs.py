@@ -20,7 +20,7 @@ def _risk(spark, src):
 
 def weekly_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scores every SKU-week once and publishes the risk table and both action lists."""
-    table = stages.weekly_risk(spark, source_dir, refresh=True)
+    table = stages.weekly_risk(spark, source_dir)
     stages.save(spark, source_dir, "published/reorder_list", rankings.reorder_list(table))
     stages.save(spark, source_dir, "published/markdown_list", rankings.markdown_list(table))
     return table
@@ -212,11 +212,11 @@ def inventory_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------- SKU supply risk
 
 def sku_supply_risk(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stages.sku_risk(spark, source_dir, refresh=True)
+    return stages.sku_risk(spark, source_dir)
 
 
 def decision_grid(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stages.decision_grid(spark, source_dir, refresh=True)
+    return stages.decision_grid(spark, source_dir)
 
 
 def business_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each stage is written once per input folder under the run folder (see
 ``sources.workspace``) and read back by every later job, the way a nightly
-pipeline hands tables from one job to the next. ``refresh=True`` rebuilds.
+pipeline hands tables from one job to the next. A stage is written only when
+it is not stored yet; ``refresh=True`` rebuilds it.
 
     extracts -> clean tables -> daily table -> weekly panel -> weekly risk
                                             -> SKU supply risk
@@ -90,9 +91,15 @@ def forecast_log(spark: SparkSession, src: str) -> DataFrame:
     return log.withColumn("week_start_date", F.to_date(F.col("week_start")))
 
 
-def save(spark: SparkSession, src: str, name: str, df: DataFrame, partition_by=None) -> DataFrame:
-    """Write a job's result table under the run folder and return it read back."""
-    return store(spark, df, table_path(spark, src, name), refresh=True, partition_by=partition_by)
+def save(spark: SparkSession, src: str, name: str, df: DataFrame, partition_by=None,
+         refresh: bool = False) -> DataFrame:
+    """Write a job's result table under the run folder (once) and return it read back.
+
+    The run folder is keyed by the inputs and the code, so a table already
+    stored there holds the same rows; it is rewritten only on ``refresh``.
+    """
+    return store(spark, df, table_path(spark, src, name), refresh=refresh,
+                 partition_by=partition_by)
 
 
 def sku_codes(spark: SparkSession, src: str, refresh: bool = False) -> DataFrame:
