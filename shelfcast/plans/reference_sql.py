@@ -25,6 +25,9 @@ NEEDS = {
     "build_daily_table": ["_clean_sales", "_panel"],
     "weekly_lag_features": ["_clean_sales", "_panel"],
     "sku_supply_risk": ["_clean_sales", "_panel"],
+    "describe_numeric": ["_clean_sales"],
+    "iqr_outliers": ["_clean_sales"],
+    "reorder_summary": ["_clean_sales", "_panel"],
 }
 
 
