@@ -28,6 +28,11 @@ NEEDS = {
     "describe_numeric": ["_clean_sales"],
     "iqr_outliers": ["_clean_sales"],
     "reorder_summary": ["_clean_sales", "_panel"],
+    "forecast_error_metrics": ["_clean_sales", "_panel", "_log"],
+    "model_leaderboard": ["_clean_sales", "_panel", "_log"],
+    "horizon_risk": ["_clean_sales", "_panel", "_log"],
+    "history_coverage": ["_clean_sales", "_panel"],
+    "key_coverage": ["_clean_sales", "_panel"],
 }
 
 
