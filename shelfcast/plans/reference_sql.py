@@ -33,6 +33,12 @@ NEEDS = {
     "horizon_risk": ["_clean_sales", "_panel", "_log"],
     "history_coverage": ["_clean_sales", "_panel"],
     "key_coverage": ["_clean_sales", "_panel"],
+    "markdown_summary": ["_clean_sales", "_panel", "_risk"],
+    "reorder_list": ["_clean_sales", "_panel", "_risk"],
+    "risk_summary": ["_clean_sales", "_panel", "_risk"],
+    "position_audit": ["_clean_sales", "_panel", "_risk"],
+    "zero_stock_skus": ["_clean_sales", "_panel", "_risk"],
+    "forecast_vs_stock": ["_clean_sales", "_panel", "_risk"],
 }
 
 
