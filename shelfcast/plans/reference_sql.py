@@ -39,6 +39,13 @@ NEEDS = {
     "position_audit": ["_clean_sales", "_panel", "_risk"],
     "zero_stock_skus": ["_clean_sales", "_panel", "_risk"],
     "forecast_vs_stock": ["_clean_sales", "_panel", "_risk"],
+    "seasonal_naive_by_date": ["_clean_sales", "_panel"],
+    "seasonal_naive_future": ["_clean_sales", "_panel"],
+    "baseline_evaluation": ["_clean_sales", "_panel"],
+    "validate_score_requests": ["_clean_sales", "_panel"],
+    "top_risk_records": ["_clean_sales", "_panel", "_risk"],
+    "category_share": ["_clean_sales", "_panel"],
+    "sku_demand_profile": ["_clean_sales"],
 }
 
 
