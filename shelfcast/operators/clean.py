@@ -106,21 +106,6 @@ def sales_rejects(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def sales_clean_report(raw: DataFrame, clean: DataFrame, formats=DATE_FORMATS) -> DataFrame:
-    """Rows read, kept, dropped for key, dropped for date, and dropped as repeats."""
-    key = normalize_sku("sku_id")
-    dt = parse_date("date", formats)
-    r = raw.agg(F.count(F.lit(1)).alias("rows_read"),
-                count_if(key.isNull()).alias("dropped_bad_key"),
-                count_if(key.isNotNull() & dt.isNull()).alias("dropped_bad_date"))
-    k = clean.agg(F.count(F.lit(1)).alias("rows_kept"))
-    return (r.crossJoin(k)
-            .withColumn("dropped_repeats", F.col("rows_read") - F.col("dropped_bad_key")
-                        - F.col("dropped_bad_date") - F.col("rows_kept"))
-            .select("rows_read", "rows_kept", "dropped_bad_key", "dropped_bad_date",
-                    "dropped_repeats"))
-
-
 def typed_snapshots(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
     """Row-by-row cleaning of stock counts (no choice among repeated keys)."""
     return raw.select(

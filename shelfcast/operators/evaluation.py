@@ -117,8 +117,8 @@ def leaderboard(scores: DataFrame, model_col: str = "model_name",
     ``scores`` has one row per model; the tiny table is ranked with plain windows.
     """
     m, cv = F.col(model_col), F.col(wape_col)
-    base = scores.where(m == BASELINE_MODEL).select(F.col(wape_col).alias("baseline_wape"))
-    x = scores.join(F.broadcast(base.limit(1)), how="left")
+    whole = Window.partitionBy()
+    x = scores.withColumn("baseline_wape", F.max(F.when(m == BASELINE_MODEL, cv)).over(whole))
     x = x.withColumn("improvement", F.col("baseline_wape") - cv)
     x = x.withColumn("improvement_percent",
                      F.when((F.col("baseline_wape") != 0),
@@ -138,11 +138,10 @@ def leaderboard(scores: DataFrame, model_col: str = "model_name",
 
 
 def compare_to_baseline(metrics: DataFrame) -> DataFrame:
-    base = metrics.where(F.col("model_name") == BASELINE_MODEL) \
-        .select(F.col("wape").alias("baseline_wape")).limit(1)
-    x = metrics.where(F.col("model_name") != BASELINE_MODEL) \
-        .join(F.broadcast(base), how="left") \
-        .withColumnRenamed("wape", "model_wape")
+    is_base = F.col("model_name") == BASELINE_MODEL
+    x = metrics.withColumn("baseline_wape",
+                           F.max(F.when(is_base, F.col("wape"))).over(Window.partitionBy())) \
+        .where(~is_base).withColumnRenamed("wape", "model_wape")
     b, mw = F.col("baseline_wape"), F.col("model_wape")
     gain = F.when(b.isNull(), F.lit(None).cast("double")).when(b == 0, F.lit(0.0)) \
         .otherwise(r2((b - mw) / b * 100.0))

@@ -38,11 +38,12 @@ def duplicate_keys(spark: SparkSession, source_dir: str, k: int = 20) -> DataFra
         .where(F.col("sku_id").isNotNull() & F.col("date").isNotNull())
     per = keys.groupBy("sku_id", "date").agg(F.count(F.lit(1)).alias("rows")) \
         .where(F.col("rows") >= 2)
-    totals = per.agg(F.count(F.lit(1)).alias("repeated_keys"),
-                     F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("repeated_key_rows"))
+    totals = per.agg(F.count(F.lit(1)).alias("n"),
+                     F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("r")).first()
     top = per.orderBy(F.col("rows").desc(), "sku_id", "date").limit(k)
-    return top.crossJoin(totals).select("sku_id", "date", "rows", "repeated_keys",
-                                        "repeated_key_rows")
+    return top.select("sku_id", "date", "rows",
+                      F.lit(totals["n"]).cast("long").alias("repeated_keys"),
+                      F.lit(totals["r"]).cast("long").alias("repeated_key_rows"))
 
 
 def iqr_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
