@@ -46,6 +46,10 @@ NEEDS = {
     "top_risk_records": ["_clean_sales", "_panel", "_risk"],
     "category_share": ["_clean_sales", "_panel"],
     "sku_demand_profile": ["_clean_sales"],
+    "decision_grid": ["_clean_sales", "_panel", "_supply"],
+    "business_summary": ["_clean_sales", "_panel", "_supply"],
+    "top_sales_at_risk": ["_clean_sales", "_panel", "_supply"],
+    "backtest_seasonal_naive": ["_clean_sales", "_panel"],
 }
 
 
