@@ -106,9 +106,9 @@ def build_daily_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return stages.daily_table(spark, source_dir).select(*joins.DAILY_COLUMNS)
 
 
-def build_weekly_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_weekly_panel(spark: SparkSession, source_dir: str, refresh: bool = False) -> DataFrame:
     """The stored weekly panel (reused unless rebuilt with ``refresh``)."""
-    return stages.weekly_panel(spark, source_dir)
+    return stages.weekly_panel(spark, source_dir, refresh=refresh)
 
 
 def weekly_lag_features(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,9 +30,18 @@ def _dir(spark, src, name, settings: models.BoostingSettings = models.DEFAULT_SE
     return table_path(spark, src, f"models/{settings.key()}/{name}")
 
 
+def checked_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The weekly panel, after the series check; forecasting stops when the check fails."""
+    panel = stages.weekly_panel(spark, source_dir)
+    check = reconcile.validate_weekly_series(panel).first()
+    if not check["passed"]:
+        raise ValueError(f"weekly demand series failed validation: {check.asDict()}")
+    return panel
+
+
 def training_panel(spark: SparkSession, source_dir: str, on_short: str = "skip") -> DataFrame:
     """The panel the models train on; SKUs under 52 weeks stop training or are left out."""
-    panel = stages.weekly_panel(spark, source_dir)
+    panel = checked_panel(spark, source_dir)
     cov = reconcile.history_coverage(panel, SEASON).first()
     if cov["skus_short"] and on_short == "error":
         raise ValueError(f"{cov['skus_short']} SKUs have under {SEASON} weeks of history")
@@ -53,7 +62,7 @@ def backtest_gbt_models(spark: SparkSession, source_dir: str, k: int = 5,
     Rows with any null feature are dropped per fold; a SKU with under 52
     weeks has no 52-week lag, so it never enters a backtest.
     """
-    panel = stages.weekly_panel(spark, source_dir)
+    panel = checked_panel(spark, source_dir)
     folds = forecast.rolling_origin_folds(panel, k)
     feats = _features(spark, source_dir, panel)
     return models.backtest_models(feats, folds, _dir(spark, source_dir, "folds", settings),
@@ -105,7 +114,7 @@ def train_champion(spark: SparkSession, source_dir: str, k: int = 5, on_short: s
     (``on_short='error'``) or are left out of the final refit (``'skip'``).
     """
     training_panel(spark, source_dir, on_short)
-    panel = stages.weekly_panel(spark, source_dir)
+    panel = checked_panel(spark, source_dir)
     folds = forecast.rolling_origin_folds(panel, k)
     naive = forecast.backtest_seasonal_naive(panel, folds)
     trees = models.backtest_models(_features(spark, source_dir, panel), folds,
@@ -153,7 +162,7 @@ def load_champion(spark: SparkSession, source_dir: str,
 def batch_predict(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scores every weekly feature row with the stored champion."""
     name, model = load_champion(spark, source_dir)
-    panel = stages.weekly_panel(spark, source_dir)
+    panel = checked_panel(spark, source_dir)
     if model is None:
         return forecast.seasonal_naive_fallback(panel).select(
             "sku_id", "week_start", F.col("forecast_weekly_demand").alias("predicted_demand"))
@@ -179,7 +188,7 @@ def recursive_forecast(spark: SparkSession, source_dir: str, horizon: int = 6) -
     if not 6 <= horizon <= 8:
         raise ValueError("horizon must be 6 to 8 weeks")
     name, _ = load_champion(spark, source_dir)
-    out = recursion.recursive_forecast(stages.weekly_panel(spark, source_dir),
+    out = recursion.recursive_forecast(checked_panel(spark, source_dir),
                                        champion_predictor(spark, source_dir), horizon,
                                        codes=stages.sku_codes(spark, source_dir))
     out = stages.save(spark, source_dir, "forecasts/latest", out)
@@ -203,7 +212,7 @@ def _run_id(spark, source_dir, horizon):
 
 def recursive_forecast_closed_form(spark: SparkSession, source_dir: str,
                                    horizon: int = 6) -> DataFrame:
-    out = recursion.recursive_forecast(stages.weekly_panel(spark, source_dir),
+    out = recursion.recursive_forecast(checked_panel(spark, source_dir),
                                        recursion.four_week_mean, horizon)
     return out.select("sku_id", "forecast_week", "week_start", "predicted_demand",
                       "lower_bound_80", "upper_bound_80")
@@ -265,7 +274,7 @@ def score_requests(valid: DataFrame, forecast8: DataFrame, panel: DataFrame) ->
 
 def batch_score_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validates all requests, forecasts each requested SKU once, scores horizon risk."""
-    panel = stages.weekly_panel(spark, source_dir)
+    panel = checked_panel(spark, source_dir)
     valid = validate_score_requests(spark, source_dir)
     skus = valid.where(F.col("status") == "ok").select("sku_id").distinct()
     f8 = recursion.recursive_forecast(panel.join(skus, "sku_id", "left_semi"),

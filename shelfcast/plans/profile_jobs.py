@@ -84,6 +84,7 @@ def history_coverage(spark: SparkSession, source_dir: str, season: int = 52) ->
 
 
 def validate_weekly_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checks the panel before forecasting; the forecasting jobs stop when it fails."""
     return reconcile.validate_weekly_series(stages.weekly_panel(spark, source_dir))
 
 

@@ -59,3 +59,14 @@ def test_baseline_looks_only_into_training_weeks(spark):
         else:
             assert f["fold"] not in out
     assert out[None]["wape"] == pytest.approx(100 * pooled_num / pooled_den)
+
+
+def test_forecasting_stops_on_a_failed_series_check(spark, monkeypatch):
+    from shelfcast.plans import model_jobs, stages
+
+    # A made-up panel with a repeated SKU-week, which fails the series check.
+    rows = [("A", dt.date(2024, 1, 1), 1.0), ("A", dt.date(2024, 1, 1), 2.0)]
+    bad = spark.createDataFrame(rows, "sku_id string, week_start date, weekly_units_sold double")
+    monkeypatch.setattr(stages, "weekly_panel", lambda *a, **k: bad)
+    with pytest.raises(ValueError, match="failed validation"):
+        model_jobs.checked_panel(spark, "unused")
