@@ -1,67 +1,110 @@
 """Key-based merges of nightly loads into persistent tables.
 
-* Daily demand per (SKU, day): each night's sales load (rows grouped by the
-  calendar day of ``loaded_at``) is merged into the table; a late row updates
-  its old day. A re-sent row is an exact copy, ``loaded_at`` included, so it
-  always falls in the same load and counts once after de-duplicating the load.
-  Loads already merged are listed inside the committed table version, so a
-  rerun skips them and merging the same load twice changes nothing.
+Both tables are partitioned by calendar month of the business date, and a
+merge rewrites only the months a load touches (dynamic partition overwrite),
+so a nightly merge costs the size of those months, not of the table.
+
+* Daily demand per (SKU, day). The stored rows are per-load contributions
+  keyed (sku_id, date, load_day), load_day being the calendar day of
+  ``loaded_at``; the demand table sums them per (sku_id, date). Merging a
+  load replaces that load's own contributions in the touched months, so
+  merging the same load twice changes nothing, and a merge cut off half way
+  is repaired by running it again. A re-sent row is an exact copy,
+  ``loaded_at`` included, so it falls in the same load and counts once after
+  the load is de-duplicated. Merged loads are recorded so a rerun skips them.
 * Stock counts per (SKU, day): a later-loaded recount replaces the earlier
   figure; applying the same rows again changes nothing.
 
-Each merge writes a new table version (see ``sources.versioned``); keys a
-load does not touch are carried over unchanged.
+The new contents of the touched months are first written to a staging
+folder of this run, then moved in; reading and overwriting the same
+partitions in one job is never done.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import clean
 from shelfcast.plans import stages
-from shelfcast.sources import versioned
-from shelfcast.sources.workspace import table_path
+from shelfcast.sources.workspace import exists, is_stored, table_path
+
+CONTRIB_SCHEMA = ("sku_id string, date date, load_day date, units_sold double, revenue double, "
+                  "rows long, last_loaded_at timestamp, month string")
+
+
+def _month(c):
+    return F.date_format(c, "yyyy-MM")
+
+
+def _replace_months(spark: SparkSession, base: str, new_rows: DataFrame) -> None:
+    """Stage ``new_rows`` (all rows of the months they cover), then overwrite those months."""
+    staging = f"{base}/_staging/{uuid.uuid4().hex}"
+    new_rows.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month")
+     .parquet(base + "/table"))
+    _remove_own_folder(spark, staging)
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this run created."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
 
-DEMAND_SCHEMA = ("sku_id string, date date, units_sold double, revenue double, rows long, "
-                 "last_loaded_at timestamp")
+def _has_table(spark: SparkSession, base: str) -> bool:
+    """Partitions are moved into the table folder only when a merge commits."""
+    return exists(spark, base + "/table")
+
+
+def _stored_months(spark: SparkSession, base: str, months: list[str]) -> DataFrame | None:
+    if not _has_table(spark, base):
+        return None
+    return spark.read.parquet(base + "/table").where(F.col("month").isin(months))
 
 
 def merge_sales_loads(spark: SparkSession, rows: DataFrame, base: str) -> DataFrame:
     """Merge every not-yet-merged load of cleaned sales rows into the demand table."""
+    ledger = base + "/_merged_loads"
     rows = rows.withColumn("load_day", F.to_date("loaded_at"))
-    cur = versioned.read_part(spark, base, "table")
-    merged_loads = versioned.read_part(spark, base, "loads")
-    if merged_loads is not None:
-        rows = rows.join(F.broadcast(merged_loads), "load_day", "left_anti")
-    # The pending rows feed both the load list and the merge: keep them once.
-    pending = rows.distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    loads = pending.select("load_day").distinct()
-    if loads.isEmpty():
-        pending.unpersist()
-        return cur if cur is not None else spark.createDataFrame([], DEMAND_SCHEMA)
-    fresh = pending.groupBy("sku_id", "date").agg(
-        F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"),
-        F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("last_loaded_at"))
-    if cur is None:
-        table = fresh
+    if is_stored(spark, ledger):
+        rows = rows.join(F.broadcast(spark.read.parquet(ledger)), "load_day", "left_anti")
+    fresh = (rows.distinct()
+             .groupBy("sku_id", "date", "load_day")
+             .agg(F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"),
+                  F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("last_loaded_at"))
+             .withColumn("month", _month(F.col("date")))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        loads = [r[0] for r in fresh.select("load_day").distinct().collect()]
+        if loads:
+            months = [r[0] for r in fresh.select("month").distinct().collect()]
+            kept = _stored_months(spark, base, months)
+            new_rows = fresh if kept is None else \
+                kept.where(~F.col("load_day").isin(loads)).unionByName(fresh)
+            _replace_months(spark, base, new_rows.select(*[c.split()[0] for c in
+                                                          CONTRIB_SCHEMA.split(", ")]))
+            spark.createDataFrame([(d,) for d in loads], "load_day date") \
+                .write.mode("append").parquet(ledger)
+    finally:
+        fresh.unpersist()
+    return demand_table(spark, base)
+
+
+def demand_table(spark: SparkSession, base: str) -> DataFrame:
+    """One row per (sku_id, date): the contributions of every merged load added up."""
+    if not _has_table(spark, base):
+        c = spark.createDataFrame([], CONTRIB_SCHEMA)
     else:
-        o, n = cur.alias("o"), fresh.alias("n")
-        table = o.join(n, ["sku_id", "date"], "full").select(
-            "sku_id", "date",
-            (F.coalesce(F.col("o.units_sold"), F.lit(0.0))
-             + F.coalesce(F.col("n.units_sold"), F.lit(0.0))).alias("units_sold"),
-            (F.coalesce(F.col("o.revenue"), F.lit(0.0))
-             + F.coalesce(F.col("n.revenue"), F.lit(0.0))).alias("revenue"),
-            (F.coalesce(F.col("o.rows"), F.lit(0)) + F.coalesce(F.col("n.rows"), F.lit(0)))
-            .alias("rows"),
-            F.greatest(F.col("o.last_loaded_at"), F.col("n.last_loaded_at"))
-            .alias("last_loaded_at"))
-    all_loads = loads if merged_loads is None else merged_loads.unionByName(loads)
-    v = versioned.commit(spark, base, {"table": table, "loads": all_loads})
-    pending.unpersist()
-    return spark.read.parquet(f"{base}/v={v}/table")
+        c = spark.read.parquet(base + "/table")
+    return c.groupBy("sku_id", "date").agg(
+        F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"),
+        F.sum("rows").cast("long").alias("rows"), F.max("last_loaded_at").alias("last_loaded_at"))
 
 
 def daily_demand_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,19 +114,26 @@ def daily_demand_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("sku_id", "date", "units_sold", "revenue", "rows", "last_loaded_at")
 
 
+SNAPSHOT_COLUMNS = ["date", "sku_id", "on_hand_units", "on_order_units", "lead_time_days",
+                    "reorder_point", "safety_level", "loaded_at"]
+
+
 def merge_snapshots(spark: SparkSession, incoming: DataFrame, base: str) -> DataFrame:
     """Upsert typed stock counts by (SKU, day); the latest load wins."""
-    cur = versioned.read_part(spark, base, "table")
-    if cur is None:
-        table = clean.pick_snapshot(incoming, keep="latest")
-    else:
-        touched = incoming.select("sku_id", "date").distinct()
-        again = cur.join(touched, ["sku_id", "date"], "left_semi").select(*incoming.columns)
-        fresh = clean.pick_snapshot(again.unionByName(incoming), keep="latest")
-        keep = cur.join(touched, ["sku_id", "date"], "left_anti")
-        table = keep.unionByName(fresh.select(*keep.columns))
-    v = versioned.commit(spark, base, {"table": table})
-    return spark.read.parquet(f"{base}/v={v}/table")
+    incoming = incoming.select(*SNAPSHOT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        months = [r[0] for r in incoming.select(_month(F.col("date"))).distinct().collect()]
+        if months:
+            kept = _stored_months(spark, base, months)
+            both = incoming if kept is None else \
+                kept.select(*SNAPSHOT_COLUMNS).unionByName(incoming)
+            picked = clean.pick_snapshot(both, keep="latest")
+            _replace_months(spark, base, picked.withColumn("month", _month(F.col("date"))))
+    finally:
+        incoming.unpersist()
+    if not _has_table(spark, base):
+        return spark.createDataFrame([], incoming.schema)
+    return spark.read.parquet(base + "/table").select(*SNAPSHOT_COLUMNS)
 
 
 def apply_snapshot_corrections(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{run_dir(spark, source_dir)}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -90,7 +90,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def is_stored(spark: SparkSession, path: str) -> bool:
     """A table counts as stored once its writer committed the ``_SUCCESS`` marker."""
-    return _exists(spark, path + "/_SUCCESS")
+    return exists(spark, path + "/_SUCCESS")
 
 
 def write_table(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> None:

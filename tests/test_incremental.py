@@ -46,8 +46,15 @@ def test_snapshot_corrections_latest_wins(spark, data_dir):
     src = os.path.join(data_dir, "odd")
     out = upserts.apply_snapshot_corrections(spark, src)
     assert out.groupBy("sku_id", "date").count().where("count > 1").count() == 0
-    again = upserts.apply_snapshot_corrections(spark, src)
-    assert same_rows([tuple(r) for r in out.collect()], [tuple(r) for r in again.collect()])[0]
+    first = [tuple(r) for r in out.collect()]
+    again = [tuple(r) for r in upserts.apply_snapshot_corrections(spark, src).collect()]
+    assert same_rows(first, again)[0]
+    # The latest load wins for every (SKU, day).
+    typed = upserts.clean.typed_snapshots(upserts.stages.raw(spark, src, "inventory_snapshots"))
+    latest = {(r[0], r[1]): r[2] for r in
+              typed.groupBy("sku_id", "date").agg(F.max("loaded_at")).collect()}
+    assert len(first) == len(latest)
+    assert all(latest[(r[0], r[1])] == r[7] for r in first)
 
 
 def test_csv_round_trip(spark, tmp_path):
