@@ -50,6 +50,10 @@ NEEDS = {
     "business_summary": ["_clean_sales", "_panel", "_supply"],
     "top_sales_at_risk": ["_clean_sales", "_panel", "_supply"],
     "backtest_seasonal_naive": ["_clean_sales", "_panel"],
+    "inventory_position": ["_clean_sales", "_panel", "_risk"],
+    "reorder_plan": ["_clean_sales", "_panel", "_risk"],
+    "excess_inventory": ["_clean_sales", "_panel", "_risk"],
+    "markdown_list": ["_clean_sales", "_panel", "_risk"],
 }
 
 

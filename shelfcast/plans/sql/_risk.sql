@@ -29,7 +29,8 @@ risk_d AS (
          CASE WHEN a > 0 THEN least(greatest(100.0 - f / a * 100.0, 0.0), 100.0) ELSE 0.0 END AS slow
   FROM risk_d
 ), risk AS (
-  SELECT sku_id, week_start, f AS forecast_weekly_demand, lt AS lead_time_days, a AS available_inventory,
+  SELECT sku_id, week_start, f AS forecast_weekly_demand, lt AS lead_time_days, rp AS reorder_point,
+         a AS available_inventory,
          d AS lead_time_demand, p AS projected_inventory, s AS safety_level, c AS inventory_coverage_weeks,
          r AS risk_score, lvl AS risk_level, q AS reorder_quantity, x AS excess_inventory_units,
          CASE WHEN p <= 0 OR c <= 4 THEN 'YES' ELSE 'NO' END AS stockout_flag,
