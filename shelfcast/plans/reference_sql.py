@@ -54,6 +54,7 @@ NEEDS = {
     "reorder_plan": ["_clean_sales", "_panel", "_risk"],
     "excess_inventory": ["_clean_sales", "_panel", "_risk"],
     "markdown_list": ["_clean_sales", "_panel", "_risk"],
+    "forecast_accuracy_by_step": ["_clean_sales", "_panel", "_log"],
 }
 
 
