@@ -5,7 +5,8 @@ Stored under the run folder:
 * ``models/folds/<model>/fold=<i>`` – scored validation rows of each fit;
 * ``models/<model>``                – a model refitted on all feature rows;
 * ``models/champion``               – the champion model and its manifest;
-* ``models/sku_codes``              – the SKU code table the models use.
+* ``models/sku_codes``              – the SKU code table the models use;
+* ``history/champion_forecasts``    – every recursive forecast run, appended once.
 """
 
 from __future__ import annotations
@@ -192,7 +193,9 @@ def recursive_forecast(spark: SparkSession, source_dir: str, horizon: int = 6) -
                                        champion_predictor(spark, source_dir), horizon,
                                        codes=stages.sku_codes(spark, source_dir))
     out = stages.save(spark, source_dir, "forecasts/latest", out)
-    path = table_path(spark, source_dir, "history/forecast_history")
+    # The champion's own runs go to their own history table, beside the one
+    # rebuilt from the forecast log.
+    path = table_path(spark, source_dir, "history/champion_forecasts")
     hist = out.select(
         F.lit(_run_id(spark, source_dir, horizon)).cast("long").alias("run_id"),
         F.current_timestamp().alias("issued_at"), F.lit(name).alias("model_name"), "sku_id",
