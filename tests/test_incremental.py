@@ -69,3 +69,21 @@ def test_csv_round_trip(spark, tmp_path):
     rows = sorted(tuple(r) for r in back.select("sku_id", "date", "units_sold", "unit_price")
                   .collect())
     assert rows == [(" 101 ", "05-01-2024", 3.0, None), ("102.0", "2024-01-06", 1.0, 2.5)]
+
+
+def test_stream_latest_stock_matches_batch(spark, data_dir):
+    from shelfcast.operators import clean
+
+    src = os.path.join(data_dir, "odd")
+    got = [tuple(r) for r in stream_jobs.stream_latest_stock(spark, src).collect()]
+    typed = clean.typed_snapshots(stages.raw(spark, src, "inventory_snapshots"))
+    best = typed.groupBy("sku_id").agg(F.max(F.struct(
+        "date", "loaded_at", "on_hand_units", "on_order_units", "lead_time_days",
+        "reorder_point")).alias("s"))
+    want = best.select("sku_id", "s.date", "s.on_hand_units", "s.on_order_units",
+                       "s.lead_time_days", "s.reorder_point", "s.loaded_at")
+    ok, msg = same_rows(got, [tuple(r) for r in want.collect()])
+    assert ok, msg
+    # Every SKU holds the count of its latest date.
+    last_day = {r[0]: r[1] for r in typed.groupBy("sku_id").agg(F.max("date")).collect()}
+    assert all(last_day[r[0]] == r[1] for r in got)
