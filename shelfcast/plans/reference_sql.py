@@ -55,6 +55,18 @@ NEEDS = {
     "excess_inventory": ["_clean_sales", "_panel", "_risk"],
     "markdown_list": ["_clean_sales", "_panel", "_risk"],
     "forecast_accuracy_by_step": ["_clean_sales", "_panel", "_log"],
+    "join_inventory_asof": ["_clean_sales", "_panel"],
+    "join_inventory_exact": ["_clean_sales", "_panel"],
+    "weekly_calendar_features": ["_clean_sales", "_panel"],
+    "encode_sku": ["_clean_sales", "_panel"],
+    "rolling_origin_folds": ["_clean_sales", "_panel"],
+    "forecast_vs_actual": ["_clean_sales", "_panel", "_log"],
+    "backfill_category": ["_clean_sales", "_panel", "_log"],
+    "risk_explanation": ["_clean_sales", "_panel", "_risk"],
+    "inventory_decision": ["_clean_sales", "_panel", "_risk"],
+    "decision_impact": ["_clean_sales", "_panel", "_supply"],
+    "date_spine_fill": ["_clean_sales"],
+    "rolling_risk": ["_clean_sales", "_panel"],
 }
 
 
