@@ -67,6 +67,12 @@ NEEDS = {
     "decision_impact": ["_clean_sales", "_panel", "_supply"],
     "date_spine_fill": ["_clean_sales"],
     "rolling_risk": ["_clean_sales", "_panel"],
+    "top_per_quadrant": ["_clean_sales", "_panel", "_supply", "_grid"],
+    "label_distribution": ["_clean_sales", "_panel", "_supply", "_grid"],
+    "top_risky_skus": ["_clean_sales", "_panel", "_supply"],
+    "compare_to_baseline": ["_clean_sales", "_panel", "_log"],
+    "markdown_plan": ["_clean_sales", "_panel", "_risk"],
+    "stock_samples": ["_clean_sales", "_panel", "_risk"],
 }
 
 
