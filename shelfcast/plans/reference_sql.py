@@ -73,6 +73,14 @@ NEEDS = {
     "compare_to_baseline": ["_clean_sales", "_panel", "_log"],
     "markdown_plan": ["_clean_sales", "_panel", "_risk"],
     "stock_samples": ["_clean_sales", "_panel", "_risk"],
+    "filter_risk_band": ["_screen"],
+    "filter_by_dimensions": ["_screen"],
+    "correlation_matrix": ["_clean_sales"],
+    "histogram": ["_clean_sales", "_panel", "_risk"],
+    "bucket_distribution": ["_clean_sales", "_panel", "_risk"],
+    "forward_fill_stock": ["_clean_sales", "_panel"],
+    "validate_weekly_series": ["_clean_sales", "_panel"],
+    "stockout_rule_audit": ["_clean_sales", "_panel", "_risk"],
 }
 
 
