@@ -22,7 +22,7 @@ NEEDS = {
     "seasonal_naive_fallback": ["_clean_sales", "_panel"],
     "seasonal_naive_rows": ["_clean_sales", "_panel"],
     "composite_risk": ["_clean_sales", "_panel"],
-    "build_daily_table": ["_clean_sales", "_panel"],
+    "build_daily_table": ["_clean_sales", "_panel", "_calendar"],
     "weekly_lag_features": ["_clean_sales", "_panel"],
     "sku_supply_risk": ["_clean_sales", "_panel"],
     "describe_numeric": ["_clean_sales"],
@@ -81,6 +81,13 @@ NEEDS = {
     "forward_fill_stock": ["_clean_sales", "_panel"],
     "validate_weekly_series": ["_clean_sales", "_panel"],
     "stockout_rule_audit": ["_clean_sales", "_panel", "_risk"],
+    "quality_warnings": ["_clean_sales", "_panel", "_risk"],
+    "stock_sign_profile": ["_clean_sales", "_panel", "_risk"],
+    "correlation_importance": ["_clean_sales", "_panel", "_calendar"],
+    "formula_audit": ["_clean_sales", "_panel", "_risk"],
+    "model_metric_lookup": ["_clean_sales", "_panel", "_log"],
+    "reconcile_skus": ["_clean_sales", "_panel"],
+    "reconcile_dates": ["_clean_sales", "_panel"],
 }
 
 
