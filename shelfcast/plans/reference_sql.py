@@ -88,6 +88,7 @@ NEEDS = {
     "model_metric_lookup": ["_clean_sales", "_panel", "_log"],
     "reconcile_skus": ["_clean_sales", "_panel"],
     "reconcile_dates": ["_clean_sales", "_panel"],
+    "daily_features_extended": ["_clean_sales", "_panel"],
 }
 
 
