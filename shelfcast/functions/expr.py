@@ -129,6 +129,20 @@ def round_half_even(c: Column, places: int = 2) -> Column:
     return F.rint(c * k) / k
 
 
+def exact(c: str | Column, scale: int = 6) -> Column:
+    """The value as an exact decimal, for sums and means that are rounded afterwards.
+
+    Values given to a few decimals (money, forecasts) add up exactly this way,
+    so a mean such as 180.68 / 8 = 22.585 is a true half and rounds to even.
+    """
+    return col_(c).cast(f"decimal(38,{scale})")
+
+
+def round_exact(c: Column, places: int = 2) -> Column:
+    """Half-to-even rounding of an exact decimal, returned as a double."""
+    return F.bround(c, places).cast("double")
+
+
 def band(c: Column, high: float = 70.0, medium: float = 40.0,
          labels=("HIGH", "MEDIUM", "LOW")) -> Column:
     return (F.when(c >= high, labels[0])

@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.expr import last_non_null, round_half_even as r2, wape
+from shelfcast.functions.expr import (
+    exact,
+    last_non_null,
+    round_exact,
+    round_half_even as r2,
+    wape,
+)
 from shelfcast.operators.risk import horizon_risk_scores
 
 BASELINE_MODEL = "seasonal_naive"
@@ -34,10 +40,10 @@ def forecast_totals(log: DataFrame) -> DataFrame:
     return log.groupBy("run_id", "sku_id").agg(
         F.first("model_name").alias("model_name"),
         F.count(F.lit(1)).cast("int").alias("horizon_weeks"),
-        r2(F.sum("predicted_demand")).alias("total_forecast_units"),
-        r2(F.sum("lower_bound_80")).alias("total_lower_80"),
-        r2(F.sum("upper_bound_80")).alias("total_upper_80"),
-        r2(F.avg("predicted_demand")).alias("mean_forecast"),
+        round_exact(F.sum(exact("predicted_demand"))).alias("total_forecast_units"),
+        round_exact(F.sum(exact("lower_bound_80"))).alias("total_lower_80"),
+        round_exact(F.sum(exact("upper_bound_80"))).alias("total_upper_80"),
+        round_exact(F.avg(exact("predicted_demand"))).alias("mean_forecast"),
         F.max("predicted_demand").alias("peak_forecast"),
         weeks.alias("weeks"))
 

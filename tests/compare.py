@@ -8,6 +8,10 @@ import math
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return ("a", tuple(_norm(x) for x in v.values()))
+    if isinstance(v, (list, tuple)):
+        return ("a", tuple(_norm(x) for x in v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -30,11 +34,13 @@ def _norm(v):
 def _close(a, b, rel=1e-9, abs_=1e-6):
     if a[0] == "n" and b[0] == "n":
         return math.isclose(a[1], b[1], rel_tol=rel, abs_tol=abs_)
+    if a[0] == "a" and b[0] == "a":
+        return len(a[1]) == len(b[1]) and all(_close(x, y) for x, y in zip(a[1], b[1]))
     return a == b
 
 
 def _key(row):
-    return tuple((k, round(v, 4) if k == "n" else v) for k, v in row)
+    return tuple((k, round(v, 4) if k == "n" else repr(v) if k == "a" else v) for k, v in row)
 
 
 def same_rows(got, want):
