@@ -1,4 +1,4 @@
-"""Row-set comparison with a float tolerance, used against reference results."""
+"""Row-set comparison with a float tolerance, for checking jobs against SQL statements of their rules."""
 
 from __future__ import annotations
 
