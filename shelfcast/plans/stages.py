@@ -20,7 +20,8 @@ from shelfcast.sources.workspace import read_or_build, store, table_path
 
 
 def raw(spark: SparkSession, src: str, name: str) -> DataFrame:
-    return extracts.read_extract(spark, src, name)
+    """A raw extract with declared types, spread over the cluster's cores for cleaning."""
+    return extracts.spread(extracts.read_extract(spark, src, name))
 
 
 def clean_sales(spark: SparkSession, src: str, refresh: bool = False) -> DataFrame:

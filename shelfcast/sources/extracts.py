@@ -103,6 +103,17 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols, *extras)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small delivery (one file of a few row groups) would otherwise clean on a
+    few cores; large deliveries already split into many partitions and are
+    left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return conform(read_raw(spark, source_dir, name), name)
 
