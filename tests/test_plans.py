@@ -37,3 +37,25 @@ def test_filter_pushed_to_scan(spark, data_dir):
     p = plan(df)
     assert "PushedFilters: [IsNotNull(sku_id), EqualTo(sku_id,101)]" in p
     assert "ReadSchema: struct<date:date,sku_id:string,units_sold:double>" in p
+
+
+def test_master_join_is_broadcast(spark, data_dir):
+    from shelfcast.operators import joins
+    src = os.path.join(data_dir, "sf0.001")
+    base = joins.daily_base(stages.clean_sales(spark, src), stages.clean_master(spark, src),
+                            stages.clean_calendar(spark, src), stages.clean_snapshots(spark, src))
+    p = base._jdf.queryExecution().optimizedPlan().toString()
+    # The checked-size hint on the per-SKU master and the calendar reaches the plan.
+    assert p.count("strategy=broadcast") >= 2
+
+
+def test_ranked_list_has_no_single_partition_window(spark, data_dir):
+    from shelfcast.operators import rankings
+    src = os.path.join(data_dir, "sf0.001")
+    lst = rankings.reorder_list(stages.weekly_risk(spark, src))
+    lines = plan(lst).splitlines()
+    # The only single-partition step gathers one count per partition of the
+    # sorted list (the rank offsets), never the list rows themselves.
+    for i, line in enumerate(lines):
+        if "SinglePartition" in line:
+            assert any("_part" in nxt for nxt in lines[i + 1:i + 3]), lines[i:i + 3]
