@@ -17,15 +17,22 @@ STOCK_COLUMNS = ["on_hand_units", "on_order_units", "lead_time_days", "reorder_p
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a dimension table only after checking its row count.
+
+    Beyond ``max_rows`` the shuffle join stays and adaptive execution splits
+    skewed partitions (``spark.sql.adaptive.skewJoin.enabled``).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def per_sku_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A one-row-per-SKU table to join onto fact rows by ``sku_id`` alone.
 
-    Broadcast when its row count (checked) is within ``max_rows``: a shuffle
-    join on ``sku_id`` alone would send every row of a best seller to one
-    task. Beyond that size the shuffle join stays and adaptive execution
-    splits skewed partitions (``spark.sql.adaptive.skewJoin.enabled``).
+    Broadcast when small enough: a shuffle join on ``sku_id`` alone would send
+    every row of a best seller to one task.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return broadcast_if_small(df, max_rows)
 
 
 def asof_stock(keys: DataFrame, snapshots: DataFrame, payload=STOCK_COLUMNS) -> DataFrame:
@@ -66,12 +73,12 @@ def daily_base(sales: DataFrame, master: DataFrame, calendar: DataFrame,
                snapshots: DataFrame) -> DataFrame:
     """Sales rows joined to product, calendar and last known stock, with date parts.
 
-    The calendar is one row per date of a bounded span, so it is broadcast;
-    the master is broadcast after a size check (see :func:`per_sku_side`).
+    The calendar (one row per date) and the master are broadcast after a
+    size check (see :func:`broadcast_if_small`).
     """
     m = per_sku_side(master.select("sku_id", "product_name", "category", "list_price",
                                    F.col("reorder_point").alias("_master_rp")))
-    cal = F.broadcast(calendar.select("date", "day_name", "is_weekend", "is_holiday"))
+    cal = broadcast_if_small(calendar.select("date", "day_name", "is_weekend", "is_holiday"))
     stock = asof_stock(sales, snapshots)
     d = F.col("date")
     extra = [c for c in ("sku_row",) if c in sales.columns]

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import clean
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.plans import stages
 from shelfcast.sources.workspace import exists, is_stored, table_path
 
@@ -73,7 +74,7 @@ def merge_sales_loads(spark: SparkSession, rows: DataFrame, base: str) -> DataFr
     ledger = base + "/_merged_loads"
     rows = rows.withColumn("load_day", F.to_date("loaded_at"))
     if is_stored(spark, ledger):
-        rows = rows.join(F.broadcast(spark.read.parquet(ledger)), "load_day", "left_anti")
+        rows = rows.join(broadcast_if_small(spark.read.parquet(ledger)), "load_day", "left_anti")
     fresh = (rows.distinct()
              .groupBy("sku_id", "date", "load_day")
              .agg(F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"),
