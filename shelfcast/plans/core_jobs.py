@@ -56,14 +56,17 @@ def sales_clean_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_inventory_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One typed stock count per SKU and day (first sent wins), stored for the as-of join."""
     return stages.clean_snapshots(spark, source_dir)
 
 
 def clean_sku_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One cleaned product row per SKU, stored."""
     return stages.clean_master(spark, source_dir)
 
 
 def clean_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One cleaned calendar row per date, stored."""
     return stages.clean_calendar(spark, source_dir)
 
 
@@ -74,11 +77,13 @@ def sales_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def date_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readable and unreadable dates per date column of the raw extracts."""
     tables = {n: stages.raw(spark, source_dir, n) for n in extracts.EXTRACTS}
     return clean.date_parse_audit(tables)
 
 
 def dataset_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size, date range and distinct days, weeks and SKUs of the cleaned sales."""
     s = stages.clean_sales(spark, source_dir)
     return s.agg(
         F.count(F.lit(1)).alias("row_count"), F.lit(len(s.columns)).alias("column_count"),
@@ -89,11 +94,13 @@ def dataset_overview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_inventory_asof(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cleaned sale with its SKU's last stock count on or before the sale date."""
     return joins.join_inventory_asof(stages.clean_sales(spark, source_dir),
                                      stages.clean_snapshots(spark, source_dir))
 
 
 def join_inventory_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cleaned sale with stock only from a count taken on the sale date."""
     return joins.join_inventory_exact(stages.clean_sales(spark, source_dir),
                                       stages.clean_snapshots(spark, source_dir))
 
@@ -112,50 +119,61 @@ def build_weekly_panel(spark: SparkSession, source_dir: str, refresh: bool = Fal
 
 
 def weekly_lag_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row-counted weekly lags and guarded rolling statistics per SKU."""
     return weekly.weekly_lag_features(stages.weekly_panel(spark, source_dir)) \
         .select(*weekly.LAG_FEATURE_COLUMNS)
 
 
 def weekly_calendar_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar parts and the cyclical week of each SKU-week."""
     return weekly.weekly_calendar_features(stages.weekly_panel(spark, source_dir)) \
         .select(*weekly.CALENDAR_FEATURE_COLUMNS)
 
 
 def encode_sku(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored 0-based SKU code table (text order of sku_id)."""
     return stages.sku_codes(spark, source_dir)
 
 
 def build_weekly_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ordered 26-column model feature matrix per SKU-week."""
     panel = stages.weekly_panel(spark, source_dir)
     return weekly.build_weekly_features(panel, stages.sku_codes(spark, source_dir))
 
 
 def seasonal_naive_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demand 52 panel rows earlier, floored at 0."""
     return forecast.seasonal_naive_rows(stages.weekly_panel(spark, source_dir))
 
 
 def seasonal_naive_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demand exactly 364 days earlier, where that week exists."""
     return forecast.seasonal_naive_by_date(stages.weekly_panel(spark, source_dir))
 
 
 def seasonal_naive_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last year's same week, else the week's own demand: the batch risk forecast."""
     return forecast.seasonal_naive_fallback(stages.weekly_panel(spark, source_dir))
 
 
 def seasonal_naive_future(spark: SparkSession, source_dir: str, horizon: int = 6) -> DataFrame:
+    """Seasonal naive for the weeks after each SKU's history."""
     return forecast.seasonal_naive_future(stages.weekly_panel(spark, source_dir), horizon)
 
 
 def baseline_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """WAPE and coverage of the row-based seasonal naive over all history."""
     return forecast.baseline_evaluation(
         forecast.seasonal_naive_rows(stages.weekly_panel(spark, source_dir)))
 
 
 def rolling_origin_folds(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Expanding-window folds over the distinct weeks of all SKUs."""
     return forecast.rolling_origin_folds(stages.weekly_panel(spark, source_dir), k)
 
 
 def backtest_seasonal_naive(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Seasonal naive per fold and pooled, looking only into training weeks."""
     panel = stages.weekly_panel(spark, source_dir)
     folds = forecast.rolling_origin_folds(panel, k)
     return forecast.backtest_seasonal_naive(panel, folds)
