@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -50,9 +51,13 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         if plain := _PLAIN.fullmatch(word.lower()):
-            letters = plain[1].translate(_BYTE_LETTERS).translate(_STAND_INS)
-            ids = [t.id for part in (letters, plain[2]) if part for t in self.model.tokenize(part)]
-            found = np.array(ids, "<u4").tobytes()
+            letters, mark = plain.groups()
+            if not letters.isascii():
+                letters = letters.translate(_BYTE_LETTERS).translate(_STAND_INS)
+            ids = [t.id for t in self.model.tokenize(letters)]
+            if mark:
+                ids.append(self.model.token_to_id(mark + "</w>"))
+            found = array("I", ids).tobytes()
         else:
             found = self.whole(word)
         self[word] = found
