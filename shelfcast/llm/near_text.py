@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.blocks import LINKS, blocks_to_compare, group_links, per_block
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.frames import checkpointed
 from shelfcast.llm.shingles import mix, shingle_hashes, word_hashes
@@ -68,29 +69,8 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def _blocks(classes: DataFrame) -> DataFrame:
-    """Say in which blocks each class has to be compared: doc_id and its list of block numbers.
-
-    A bucket with the same members as another one is compared once. A large bucket is dealt into
-    parts, and each pair of parts is a block.
-    """
-    members = classes.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key")).select(
-        "doc_id", "n_shingles", F.xxhash64("band", "key").alias("bucket")
-    )
-    buckets = (
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
-        .where("size > 1")
-        .groupBy("who", "size", "shingles")
-        .agg(F.min("bucket").alias("bucket"))
-    )
-    parts = F.greatest(F.ceil(F.col("shingles") / BLOCK_SHINGLES), F.ceil(F.col("size") / BLOCK_CLASSES))
-    part, other = F.pmod(F.xxhash64("doc_id", "bucket"), F.col("parts")), F.col("other")
-    return (
-        members.join(buckets.select("bucket", parts.alias("parts")), "bucket")
-        .select("doc_id", "bucket", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.xxhash64("bucket", F.least("part", other), F.greatest("part", other))).alias("blocks"))
-    )
+    bands = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("weight"), F.posexplode("bands").alias("band", "key"))
+    return blocks_to_compare(bands.select("id", "weight", F.xxhash64("band", "key").alias("bucket")), BLOCK_CLASSES, BLOCK_SHINGLES)
 
 
 def _block_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,61 +86,27 @@ def _block_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     part = into[j : j + step]
                     yield pa.record_batch(
                         [pa.array(part, pa.int64()), pa.array([doc_id] * len(part), pa.int64()), pa.array([shingles] * len(part), pa.binary())],
-                        ["block", "doc_id", "shingles"],
+                        ["block", "id", "payload"],
                     )
 
 
-def group_links(doc_ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that hold together the groups of similar sets: each member with its group's smallest."""
+def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which pairs of shingle sets share at least ``percent`` of their union."""
     sizes = np.array([len(s) for s in sets])
-    _, where, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = times > 1
-    column = (np.cumsum(shared) - 1)[where]
-    row, shared = np.repeat(np.arange(len(sets)), sizes), shared[where]
-    row, column = row[shared], column[shared]
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(sets)), sizes), (times > 1)[column]
+    row, column = row[shared], (np.cumsum(times > 1) - 1)[column][shared]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    columns = int(column[-1]) + 1 if len(column) else 0
+    both = np.zeros((len(sets), len(sets)), np.int64)
     width = max(1, (8 << 20) // len(sets))
-    for at in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    for at in range(0, columns, width):
         lo, hi = np.searchsorted(column, [at, at + width])
-        has = np.zeros((len(sets), min(width, int(column[-1]) + 1 - at)), np.float32)
+        has = np.zeros((len(sets), min(width, columns - at)), np.float32)
         has[row[lo:hi], column[lo:hi] - at] = 1
-        common += has @ has.T
-    both = common.astype(np.int64)
-    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
-    np.fill_diagonal(linked, True)
-    group = doc_ids.copy()
-    while True:
-        lower = np.where(linked, group, np.iinfo(np.int64).max).min(axis=1)
-        if (lower == group).all():
-            return [(int(a), int(b)) for a, b in zip(doc_ids, group) if a != b]
-        group = lower
-
-
-def _verified_links(percent: int):
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, ids, sets = None, [], []
-        found: list[tuple[int, int]] = []
-        for batch in batches:
-            for b, doc_id, shingles in zip(*(c.to_pylist() for c in batch.columns)):
-                if b != block:
-                    if len(ids) > 1:
-                        found += group_links(np.array(ids), sets, percent)
-                    block, ids, sets = b, [], []
-                ids.append(doc_id)
-                sets.append(np.frombuffer(shingles, np.uint64))
-            yield _links(found)
-            found = []
-        if len(ids) > 1:
-            yield _links(group_links(np.array(ids), sets, percent))
-
-    return links
-
-
-def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
-    a, b = zip(*found) if found else ((), ())
-    return pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        both += (has @ has.T).astype(np.int64)
+    return 100 * both >= percent * (sizes[:, None] + sizes - both)
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -174,10 +120,13 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     classes = checkpointed(
         found.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     )
-    compared = docs.select("doc_id", "text").join(_blocks(classes), "doc_id")
-    sets = compared.mapInArrow(_block_sets, "block long, doc_id long, shingles binary")
-    links = sets.repartition("block").sortWithinPartitions("block").mapInArrow(_verified_links(percent), "a long, b long")
-    groups = connected_components(links)
+
+    def links(ids: np.ndarray, sets: list[bytes]) -> pa.RecordBatch:
+        return group_links(ids, similar_sets([np.frombuffer(s, np.uint64) for s in sets], percent))
+
+    compared = docs.select("doc_id", "text").join(_blocks(classes).withColumnRenamed("id", "doc_id"), "doc_id")
+    sets = compared.mapInArrow(_block_sets, "block long, id long, payload binary")
+    groups = connected_components(per_block(sets, links, LINKS))
     representative = classes.join(groups, classes.doc_id == groups.node, "left").select(
         "set_a", "set_b", F.coalesce("component_id", "doc_id").alias("component_id")
     )
