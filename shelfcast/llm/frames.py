@@ -1,10 +1,11 @@
-"""Lineage cuts for iterative jobs."""
+"""Lineage cuts and stored stages, in the folder that all executors share."""
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -13,9 +14,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     All executors share that folder, so the frame outlives a lost executor. Only a local session
     without the setting gets a temporary folder of its own.
     """
-    context = df.sparkSession.sparkContext
+    _checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def _checkpoint_dir(spark: SparkSession) -> str:
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local[") and context.master != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-    return df.checkpoint()
+    return context.getCheckpointDir()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A new folder name below the checkpoint folder, for tables that one run writes."""
+    return f"{_checkpoint_dir(spark)}/tables-{uuid.uuid4()}"

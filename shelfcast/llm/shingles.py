@@ -44,12 +44,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _segments(offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[int, int]]:
+def _segments(offsets: np.ndarray, data: np.ndarray, space: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut the bytes into segments of about SEGMENT_BYTES that never split a word."""
     start, end = int(offsets[0]), int(offsets[-1])
     while start < end:
         stop = min(end, start + SEGMENT_BYTES)
-        while stop < end and not _SPACE[data[stop]]:
+        while stop < end and not space[data[stop]]:
             stop += 1
         yield start, stop
         start = stop
@@ -60,14 +60,23 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Text ``i`` owns ``words[bounds[i]:bounds[i + 1]]``. A null text has no words.
     """
+    hashes, bounds, *_ = located_words(texts, _SPACE)
+    return hashes, bounds
+
+
+def located_words(texts: pa.Array, space: np.ndarray) -> tuple[np.ndarray, ...]:
+    """As word_hashes, and the bytes of all texts with the first byte and the end of each word.
+
+    ``space`` says for each byte value whether it separates words.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, at, content = texts.buffers()
     offsets = np.frombuffer(at, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(content, np.uint8) if content else np.zeros(0, np.uint8)
-    hashes, places = [], []
-    for start, stop in _segments(offsets, data):
+    hashes, firsts, lasts = [], [], []
+    for start, stop in _segments(offsets, data, space):
         part = data[start:stop]
-        inside = ~_SPACE[part]
+        inside = ~space[part]
         breaks = np.zeros(len(part) + 1, bool)
         lo, hi = np.searchsorted(offsets, [start, stop])
         breaks[offsets[lo:hi] - start] = True
@@ -78,10 +87,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         total = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[part] * _powers_of(_BASE, len(part)), out=total[1:])
         hashes.append(mix((total[last] - total[first]) * _powers_of(_BASE_INVERSE, len(part))[first]))
-        places.append(first + start)
+        firsts.append(first + start)
+        lasts.append(last + start)
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(places), offsets)
+        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), data, np.zeros(0, np.int64), np.zeros(0, np.int64)
+    first = np.concatenate(firsts)
+    return np.concatenate(hashes), np.searchsorted(first, offsets), data, first, np.concatenate(lasts)
 
 
 def shingle_hashes(words: np.ndarray) -> np.ndarray:
