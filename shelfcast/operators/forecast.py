@@ -43,7 +43,7 @@ def seasonal_naive_fallback(panel: DataFrame) -> DataFrame:
     return (panel.select("sku_id", "week_start", "weekly_units_sold")
             .join(prev, ["sku_id", "week_start"], "left")
             .select("sku_id", "week_start", "weekly_units_sold",
-                    F.coalesce(F.greatest(F.col("_prev"), F.lit(0.0)),
+                    F.coalesce(_floor0_keep_null(F.col("_prev")),
                                F.col("weekly_units_sold")).alias("forecast_weekly_demand")))
 
 

@@ -24,7 +24,7 @@ from shelfcast.functions.expr import (
 
 SPREAD_WEEKS = 8
 WEEK_COLUMNS = [f"week_{i}_forecast" for i in range(1, SPREAD_WEEKS + 1)]
-MAX_SCENARIOS = 10_000
+SCENARIOS_PER_LIST = 1000
 
 SCREENING_COLUMNS = ["position_id", "sku_id", "category", "forecast_units", "stockout_pct",
                      "overstock_pct", "risk_score", "risk_level"]
@@ -85,27 +85,27 @@ def _sum_first(arr, n):
 def whatif_scenario_risk(positions: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Every position under every scenario: gaps, scores, decision and value at stake.
 
-    The scenario table is a short planning list (its size is checked); its
-    rows become a literal array that every position row expands map-side, so
-    positions are never shuffled.
+    Scenarios are gathered into lists of bounded length, and each position meets
+    every list by an equi-join: Spark broadcasts a short table of lists and
+    deals out a long one.
     """
-    n_scen = scenarios.count()
-    if n_scen > MAX_SCENARIOS:
-        raise ValueError(f"{n_scen} scenarios; at most {MAX_SCENARIOS} are screened at once")
-    rows = scenarios.select(
-        F.col("scenario_id").cast("int"), F.col("lead_time_weeks").cast("int"),
-        F.col("forward_window_weeks").cast("int"),
-        F.coalesce(nan_to_null("safety_stock"), F.lit(0.0))).collect()
-    grid = F.array(*[F.struct(F.lit(r[0]).alias("scenario_id"), F.lit(r[1]).alias("_lt"),
-                              F.lit(r[2]).alias("_fw"), F.lit(float(r[3])).alias("_safety"))
-                     for r in rows])
+    lists = -(-scenarios.count() // SCENARIOS_PER_LIST)
+    scenario = F.struct(
+        F.col("scenario_id").cast("int").alias("scenario_id"),
+        F.col("lead_time_weeks").cast("int").alias("_lt"),
+        F.col("forward_window_weeks").cast("int").alias("_fw"),
+        F.coalesce(nan_to_null("safety_stock"), F.lit(0.0)).cast("double").alias("_safety"))
+    which = F.pmod(F.xxhash64("scenario_id"), F.lit(max(1, lists)))
+    grid = scenarios.groupBy(which.alias("_list")).agg(F.collect_list(scenario).alias("_grid"))
     price = _z("selling_price")
     pos = positions.select(
         "position_id", weekly_forecast_array(positions).alias("_weeks"),
         _z("on_hand_units").alias("_oh"), _z("on_order_units").alias("_oo"),
         price.alias("_price"),
         F.coalesce(nan_to_null("unit_cost"), price * 0.7).alias("_cost"))
-    x = pos.select("*", F.explode(grid).alias("_s")).select("*", "_s.*").drop("_s")
+    x = (pos.withColumn("_list", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(1, lists) - 1).cast("long"))))
+         .join(grid, "_list").drop("_list")
+         .withColumn("_s", F.explode("_grid")).drop("_grid").select("*", "_s.*").drop("_s"))
     x = x.withColumns({"lead_time_demand": _sum_first(F.col("_weeks"), F.col("_lt")),
                        "window_demand": _sum_first(F.col("_weeks"), F.col("_fw"))})
     d, w = F.col("lead_time_demand"), F.col("window_demand")

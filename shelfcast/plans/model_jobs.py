@@ -22,11 +22,15 @@ from shelfcast.operators import evaluation, forecast, models, reconcile, recursi
 from shelfcast.operators.risk import horizon_risk_scores
 from shelfcast.plans import stages
 from shelfcast.sources import extracts, history
-from shelfcast.sources.workspace import is_stored, table_path
+from shelfcast.sources.workspace import is_stored, lasting_path, table_path
 
 SEASON = 52
 
 
+#: Rolling-origin folds of a backtest.
+FOLDS = 5
+
+
 def _dir(spark, src, name, settings: models.BoostingSettings = models.DEFAULT_SETTINGS):
     return table_path(spark, src, f"models/{settings.key()}/{name}")
 
@@ -55,7 +59,7 @@ def _features(spark, source_dir, panel):
     return weekly.build_weekly_features(panel, stages.sku_codes(spark, source_dir))
 
 
-def backtest_gbt_models(spark: SparkSession, source_dir: str, k: int = 5,
+def backtest_gbt_models(spark: SparkSession, source_dir: str, k: int = FOLDS,
                         settings: models.BoostingSettings = models.DEFAULT_SETTINGS
                         ) -> DataFrame:
     """Both tree models over the rolling-origin folds, per fold and pooled.
@@ -66,7 +70,7 @@ def backtest_gbt_models(spark: SparkSession, source_dir: str, k: int = 5,
     panel = checked_panel(spark, source_dir)
     folds = forecast.rolling_origin_folds(panel, k)
     feats = _features(spark, source_dir, panel)
-    return models.backtest_models(feats, folds, _dir(spark, source_dir, "folds", settings),
+    return models.backtest_models(feats, folds, _dir(spark, source_dir, f"folds/k{k}", settings),
                                   settings=settings)
 
 
@@ -76,7 +80,7 @@ def _fit_all(spark, source_dir, model, settings):
         return PipelineModel.load(path)
     panel = training_panel(spark, source_dir)
     feats = weekly.fill_features(_features(spark, source_dir, panel))
-    m = models.fit(feats, model, settings)
+    m = models.fit(models.in_large_partitions(feats), model, settings)
     m.write().overwrite().save(path)
     return m
 
@@ -107,7 +111,7 @@ LEADERBOARD_COLUMNS = ["model", "cv_wape", "baseline_wape", "improvement",
                        "improvement_percent", "beats_baseline", "is_champion"]
 
 
-def train_champion(spark: SparkSession, source_dir: str, k: int = 5, on_short: str = "skip",
+def train_champion(spark: SparkSession, source_dir: str, k: int = FOLDS, on_short: str = "skip",
                    settings: models.BoostingSettings = models.DEFAULT_SETTINGS) -> DataFrame:
     """Whole training job; stores fold results, leaderboard, champion model and manifest.
 
@@ -119,16 +123,16 @@ def train_champion(spark: SparkSession, source_dir: str, k: int = 5, on_short: s
     folds = forecast.rolling_origin_folds(panel, k)
     naive = forecast.backtest_seasonal_naive(panel, folds)
     trees = models.backtest_models(_features(spark, source_dir, panel), folds,
-                                   _dir(spark, source_dir, "folds", settings), settings=settings)
-    results = stages.save(spark, source_dir, f"models/{settings.key()}/fold_results",
+                                   _dir(spark, source_dir, f"folds/k{k}", settings), settings=settings)
+    results = stages.save(spark, source_dir, f"models/{settings.key()}/k{k}/fold_results",
                           naive.unionByName(trees))
     pooled = results.where(F.col("fold").isNull()).select(
         "model", F.col("wape").alias("cv_wape"))
     board = evaluation.leaderboard(pooled, model_col="model").select(*LEADERBOARD_COLUMNS)
-    board = stages.save(spark, source_dir, f"models/{settings.key()}/leaderboard", board)
+    board = stages.save(spark, source_dir, f"models/{settings.key()}/k{k}/leaderboard", board)
     champ = board.where("is_champion").select("model").first()
     champion = champ["model"] if champ else evaluation.BASELINE_MODEL
-    cpath = _dir(spark, source_dir, "champion", settings)
+    cpath = _dir(spark, source_dir, f"k{k}/champion", settings)
     if champion in models.MODEL_SHAPES and not is_stored(spark, cpath + "/model/metadata"):
         m = _fit_all(spark, source_dir, champion, settings)
         m.write().overwrite().save(cpath + "/model")
@@ -151,7 +155,7 @@ def train_champion(spark: SparkSession, source_dir: str, k: int = 5, on_short: s
 def load_champion(spark: SparkSession, source_dir: str,
                   settings: models.BoostingSettings = models.DEFAULT_SETTINGS):
     """(champion name, fitted pipeline or None); trains first when nothing is stored."""
-    cpath = _dir(spark, source_dir, "champion", settings)
+    cpath = _dir(spark, source_dir, f"k{FOLDS}/champion", settings)
     if not is_stored(spark, cpath + "/manifest"):
         train_champion(spark, source_dir, settings=settings)
     manifest = json.loads(spark.read.text(cpath + "/manifest").first()[0])
@@ -192,10 +196,10 @@ def recursive_forecast(spark: SparkSession, source_dir: str, horizon: int = 6) -
     out = recursion.recursive_forecast(checked_panel(spark, source_dir),
                                        champion_predictor(spark, source_dir), horizon,
                                        codes=stages.sku_codes(spark, source_dir))
-    out = stages.save(spark, source_dir, "forecasts/latest", out)
+    out = stages.save(spark, source_dir, f"forecasts/horizon{horizon}", out)
     # The champion's own runs go to their own history table, beside the one
     # rebuilt from the forecast log.
-    path = table_path(spark, source_dir, "history/champion_forecasts")
+    path = lasting_path(spark, source_dir, "history/champion_forecasts")
     hist = out.select(
         F.lit(_run_id(spark, source_dir, horizon)).cast("long").alias("run_id"),
         F.current_timestamp().alias("issued_at"), F.lit(name).alias("model_name"), "sku_id",

@@ -1,3 +1,3 @@
 SELECT p.sku_id, p.week_start, p.weekly_units_sold,
-       coalesce(greatest(q.weekly_units_sold, 0), p.weekly_units_sold) AS forecast_weekly_demand
+       CASE WHEN q.weekly_units_sold IS NULL THEN p.weekly_units_sold ELSE greatest(q.weekly_units_sold, 0) END AS forecast_weekly_demand
 FROM panel p LEFT JOIN panel q ON q.sku_id = p.sku_id AND q.week_start = p.week_start - INTERVAL 364 DAY

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import clean
 from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.plans import stages
-from shelfcast.sources.workspace import exists, is_stored, table_path
+from shelfcast.sources.workspace import exists, is_stored, lasting_path
 
 CONTRIB_SCHEMA = ("sku_id string, date date, load_day date, units_sold double, revenue double, "
                   "rows long, last_loaded_at timestamp, month string")
@@ -111,7 +111,7 @@ def demand_table(spark: SparkSession, base: str) -> DataFrame:
 def daily_demand_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = clean.typed_sales(stages.raw(spark, source_dir, "sales_daily"),
                              observation=Observation("sales_loads"))
-    out = merge_sales_loads(spark, rows, table_path(spark, source_dir, "upsert/daily_demand"))
+    out = merge_sales_loads(spark, rows, lasting_path(spark, source_dir, "upsert/daily_demand"))
     return out.select("sku_id", "date", "units_sold", "revenue", "rows", "last_loaded_at")
 
 
@@ -139,6 +139,6 @@ def merge_snapshots(spark: SparkSession, incoming: DataFrame, base: str) -> Data
 
 def apply_snapshot_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     incoming = clean.typed_snapshots(stages.raw(spark, source_dir, "inventory_snapshots"))
-    out = merge_snapshots(spark, incoming, table_path(spark, source_dir, "upsert/snapshots"))
+    out = merge_snapshots(spark, incoming, lasting_path(spark, source_dir, "upsert/snapshots"))
     return out.select("sku_id", "date", "on_hand_units", "on_order_units", "lead_time_days",
                       "reorder_point", "safety_level", "loaded_at")

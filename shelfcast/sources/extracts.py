@@ -13,6 +13,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from shelfcast.sources.workspace import exists
 from pyspark.sql import types as T
 
 # Required columns per extract, in the order a missing-column report lists them.
@@ -64,17 +66,17 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def _find(source_dir: str, name: str):
+def _find(spark: SparkSession, source_dir: str, name: str):
     for ext, fmt in ((".parquet", "parquet"), (".csv", "csv")):
         p = os.path.join(source_dir, name + ext)
-        if "://" in source_dir or os.path.exists(p):
+        if exists(spark, p):
             return p, fmt
     return None, None
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One raw table with normalised headers; CSV is read as text."""
-    path, fmt = _find(source_dir, name)
+    path, fmt = _find(spark, source_dir, name)
     if path is None:
         raise FileNotFoundError(f"missing input: {name} in {source_dir}")
     if fmt == "csv":
@@ -125,7 +127,7 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def load_extracts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The four extracts; fails once, naming every absent input."""
-    missing = [n for n in EXTRACTS if _find(source_dir, n)[0] is None]
+    missing = [n for n in EXTRACTS if _find(spark, source_dir, n)[0] is None]
     if missing:
         raise FileNotFoundError("missing inputs: " + ", ".join(missing))
     return {n: read_extract(spark, source_dir, n) for n in EXTRACTS}
@@ -133,7 +135,7 @@ def load_extracts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def extract_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per extract: rows read and required columns missing from the file."""
-    missing = [n for n in EXTRACTS if _find(source_dir, n)[0] is None]
+    missing = [n for n in EXTRACTS if _find(spark, source_dir, n)[0] is None]
     if missing:
         raise FileNotFoundError("missing inputs: " + ", ".join(missing))
     parts = []

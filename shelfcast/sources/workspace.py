@@ -8,7 +8,9 @@ folder is configured at all, a fresh temporary folder is taken.
 
 Each input folder gets its own run folder, keyed by the input files' paths,
 sizes and modification times plus the library's own source, so a stored
-stage is reused only for the same inputs and the same code.
+stage is reused only for the same inputs and the same code. Tables that grow
+from run to run, with their ledgers and checkpoints, live in a folder that
+depends on the input folder's name alone.
 """
 
 from __future__ import annotations
@@ -60,27 +62,43 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/shelfcast"
 
 
-def _fingerprint(source_dir: str) -> str:
-    h = hashlib.sha1(CODE_VERSION.encode())
-    src = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
-    h.update(src.encode())
-    if os.path.isdir(src):
-        for dirpath, _dirs, files in sorted(os.walk(src)):
-            for f in sorted(files):
-                st = os.stat(os.path.join(dirpath, f))
-                h.update(f"{dirpath}/{f}:{st.st_size}:{int(st.st_mtime)}".encode())
-    return h.hexdigest()[:16]
+def _absolute(source_dir: str) -> str:
+    return source_dir if "://" in source_dir else os.path.abspath(source_dir)
+
+
+def _files(spark: SparkSession, folder: str) -> list[str]:
+    """Every file below a folder with its size and time, on any file system Spark reads."""
+    if not exists(spark, folder):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, it = [], fs.listFiles(path, True)
+    while it.hasNext():
+        f = it.next()
+        found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return sorted(found)
+
+
+def _fingerprint(spark: SparkSession, source_dir: str) -> str:
+    src = _absolute(source_dir)
+    return hashlib.sha1("\n".join([CODE_VERSION, src, *_files(spark, src)]).encode()).hexdigest()[:16]
 
 
 def run_dir(spark: SparkSession, source_dir: str) -> str:
     """Folder holding every stored stage derived from ``source_dir``."""
-    return f"{output_root(spark)}/runs/{_fingerprint(source_dir)}"
+    return f"{output_root(spark)}/runs/{_fingerprint(spark, source_dir)}"
 
 
 def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{run_dir(spark, source_dir)}/{name}"
 
 
+def lasting_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where a table lives on that grows with each run, whatever is added to ``source_dir``."""
+    dataset = hashlib.sha1(_absolute(source_dir).encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/lasting/{dataset}/{name}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
