@@ -27,6 +27,9 @@ GROUP_BYTES = 8 << 20
 #: A document may exceed the 99th percentile of trusted log perplexity by this many times the
 #: distance between that percentile and the median.
 MARGIN = 2.0
+#: One in so many trusted documents isn't learnt from and sets the limits instead: the model finds
+#: text that it has learnt from easier than new text of the same quality.
+LIMIT_SHARE = 5
 
 
 def text_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -186,9 +189,11 @@ def judged_documents(docs: DataFrame, trusted_ids: DataFrame, margin: float = MA
     Returns doc_id, lang, log_perplexity, limit and kept. Empty texts go. A language without
     trusted text, null included, has the limit of all trusted text. Without any, all texts stay.
     """
-    trusted = docs.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    trusted_ids = trusted_ids.select("doc_id").distinct()
+    aside = F.pmod(F.xxhash64("doc_id"), F.lit(LIMIT_SHARE)) == 0
+    trusted = docs.join(trusted_ids.where(~aside), "doc_id", "left_semi")
     scored = checkpointed(docs.select("doc_id", "lang").join(log_perplexities(docs, trusted), "doc_id"))
-    sample = scored.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    sample = scored.join(trusted_ids.where(aside), "doc_id", "left_semi")
     cuts = F.percentile_approx("log_perplexity", [0.5, 0.99], 10_000)
     limit = (cuts[1] + margin * (cuts[1] - cuts[0])).alias("limit")
     everywhere = sample.agg(limit).first()[0]
