@@ -24,8 +24,8 @@ WINDOW, STEP = 48, 36
 HIDDEN, INPUT = 8, 8
 WORD_ROWS, RUN_ROWS = 1 << 14, 1 << 16
 RUN_LENGTHS = (3, 4, 5)
-#: Labelled texts learnt from, for each label, and their greatest length in bytes.
-SAMPLE_TEXTS, SAMPLE_BYTES = 2000, 3000
+#: Documents chosen for each label to learn from, and the greatest length in bytes of their texts.
+SAMPLE_LABELS, SAMPLE_BYTES = 3000, 3000
 BATCH_TEXTS, BATCHES, RATE = 48, 320, 0.01
 TOXIC_SCORE = 0.3
 
@@ -183,13 +183,16 @@ class Network:
             self.weights[k] -= (scale * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
 
 
-def trained_network(labelled: DataFrame) -> Network | None:
-    """Learn from at most SAMPLE_TEXTS labelled texts of each kind; None if a kind has no text.
+def trained_network(docs: DataFrame, labels: DataFrame) -> Network | None:
+    """Learn from a bounded sample of labelled documents; None if a label has no usable text.
 
-    ``labelled`` has text and toxic (0 or 1). The sample goes by a hash of the text.
+    ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1). For each label,
+    SAMPLE_LABELS documents are chosen by a hash; those of up to SAMPLE_BYTES are learnt from.
     """
-    usable = labelled.where(F.octet_length("text").between(1, SAMPLE_BYTES)).select("text", "toxic")
-    kinds = [usable.where(F.col("toxic") == k).orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS).toPandas()["text"] for k in (0, 1)]
+    chosen = [labels.where(F.col("toxic") == k).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_LABELS) for k in (0, 1)]
+    usable = docs.where(F.octet_length("text").between(1, SAMPLE_BYTES)).select("doc_id", "text")
+    sample = usable.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").toPandas().sort_values("doc_id")
+    kinds = [sample["text"][sample["toxic"] == k] for k in (0, 1)]
     if not all(map(len, kinds)):
         return None
     rng, network = np.random.default_rng(11), Network()
@@ -227,5 +230,5 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of each document, with a quarter of the labels held out for testing."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
-    scores = toxicity_scores(docs, trained_network(docs.join(labels.select("doc_id", "toxic"), "doc_id")))
+    scores = toxicity_scores(docs, trained_network(docs, labels))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))

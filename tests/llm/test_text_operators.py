@@ -148,8 +148,9 @@ def test_toxicity_finds_insults_anywhere_in_long_texts(spark, monkeypatch):
     rng = random.Random(4)
     # The insults are made-up words.
     rows = [(sentence(rng, 80) + (" grumblewort" + rng.choice(["s", "en", "ish"]) if toxic else "") + " " + sentence(rng, 20), toxic) for toxic in (0, 1) for _ in range(150)]
-    network = toxicity.trained_network(spark.createDataFrame(rows, "text string, toxic int"))
+    learnt = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    network = toxicity.trained_network(learnt.select("doc_id", "text"), learnt.select("doc_id", "toxic"))
     docs = [(1, sentence(rng, 3000) + " Grumblewortest, " + sentence(rng, 3000), None, None), (2, sentence(rng, 6000), None, None), (3, None, None, None), (4, "", None, None)]
     scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(spark.createDataFrame(docs, DOCS), network).collect()}
     assert scores[1] >= toxicity.TOXIC_SCORE > max(scores[2], scores[3], scores[4])
-    assert toxicity.trained_network(spark.createDataFrame([], "text string, toxic int")) is None
+    assert toxicity.trained_network(learnt.select("doc_id", "text"), learnt.select("doc_id", "toxic").limit(0)) is None
