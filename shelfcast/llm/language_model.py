@@ -191,7 +191,8 @@ def judged_documents(docs: DataFrame, trusted_ids: DataFrame, margin: float = MA
     """
     trusted_ids = trusted_ids.select("doc_id").distinct()
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(LIMIT_SHARE)) == 0
-    trusted = docs.join(trusted_ids.where(~aside), "doc_id", "left_semi")
+    # Labels grow with the documents, so this join deals out both sides at every size.
+    trusted = docs.join(trusted_ids.where(~aside).hint("merge"), "doc_id", "left_semi")
     scored = checkpointed(docs.select("doc_id", "lang").join(log_perplexities(docs, trusted), "doc_id"))
     sample = scored.join(trusted_ids.where(aside), "doc_id", "left_semi")
     cuts = F.percentile_approx("log_perplexity", [0.5, 0.99], 10_000)
