@@ -1,6 +1,6 @@
 -- The composite weekly risk score over the panel with the seasonal-naive fallback forecast.
 , f AS (
-  SELECT p.*, coalesce(greatest(q.weekly_units_sold, 0), p.weekly_units_sold) AS fc
+  SELECT p.*, CASE WHEN q.weekly_units_sold IS NULL THEN p.weekly_units_sold ELSE greatest(q.weekly_units_sold, 0) END AS fc
   FROM panel p LEFT JOIN panel q ON q.sku_id = p.sku_id AND q.week_start = p.week_start - INTERVAL 364 DAY
 ), pos AS (
   SELECT sku_id, week_start, fc,
