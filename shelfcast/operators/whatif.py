@@ -7,7 +7,7 @@ are array sums on the row and never need a per-week table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.expr import (
@@ -21,6 +21,7 @@ from shelfcast.functions.expr import (
     round_half_even as r2,
     strip,
 )
+from shelfcast.operators.rankings import global_rank
 
 SPREAD_WEEKS = 8
 WEEK_COLUMNS = [f"week_{i}_forecast" for i in range(1, SPREAD_WEEKS + 1)]
@@ -195,5 +196,7 @@ def facet_values(screened: DataFrame) -> DataFrame:
         parts = p if parts is None else parts.unionByName(p)
     order = F.when(F.col("facet") == "risk_level",
                    rank_of(F.col("value"), ("HIGH", "MEDIUM", "LOW")))
-    w = Window.partitionBy("facet").orderBy(order.asc_nulls_last(), F.col("value"))
-    return parts.withColumn("position", F.row_number().over(w).cast("int"))
+    ranked = global_rank(parts, [F.col("facet"), order.asc_nulls_last(), F.col("value")], "_rank")
+    first = ranked.groupBy("facet").agg(F.min("_rank").alias("_first"))
+    return ranked.join(F.broadcast(first), "facet").select(
+        "facet", "value", (F.col("_rank") - F.col("_first") + 1).cast("int").alias("position"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.expr import normalize_sku, parse_date
 from shelfcast.operators import daily, profile, reconcile
+from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.plans import stages
 from shelfcast.sources import extracts
 
@@ -107,9 +108,17 @@ def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sku_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stages.clean_sales(spark, source_dir).groupBy("sku_id").agg(
-        F.greatest(F.median("units_sold"), F.lit(1.0)).alias("median_units"),
-        F.median("unit_price").alias("median_price"))
+    sales = stages.clean_sales(spark, source_dir)
+    measures = [sales.select("sku_id", F.lit(c).alias("measure"), F.col(c).alias("value"))
+                for c in ("units_sold", "unit_price")]
+    medians = exact_quantiles(measures[0].unionByName(measures[1]), ["sku_id", "measure"], [0.5])
+
+    def median(measure):
+        return F.max(F.when(F.col("measure") == measure, F.col("q")[0]))
+
+    return medians.groupBy("sku_id").agg(
+        F.greatest(median("units_sold"), F.lit(1.0)).alias("median_units"),
+        median("unit_price").alias("median_price"))
 
 
 def date_spine_fill(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,18 +11,34 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.expr import clip, count_if, round_half_even as r2
 from shelfcast.operators import profile, rankings, risk
-from shelfcast.plans import stages
+from shelfcast.operators.quantiles import exact_quantiles
+from shelfcast.plans import model_jobs, stages
 
 
 def _risk(spark, src):
     return stages.weekly_risk(spark, src)
 
 
-def weekly_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scores every SKU-week once and publishes the risk table and both action lists."""
-    table = stages.weekly_risk(spark, source_dir)
-    stages.save(spark, source_dir, "published/reorder_list", rankings.reorder_list(table))
-    stages.save(spark, source_dir, "published/markdown_list", rankings.markdown_list(table))
+def weekly_risk_scores(spark: SparkSession, source_dir: str,
+                       forecast: str = "seasonal_naive") -> DataFrame:
+    """Scores every SKU-week once and publishes the risk table and both action lists.
+
+    With ``forecast="champion"`` the stored champion model predicts each week's
+    demand; its tables are published beside those of the seasonal-naive forecast.
+    """
+    if forecast == "seasonal_naive":
+        table, folder = stages.weekly_risk(spark, source_dir), "published"
+    elif forecast == "champion":
+        folder = "published/champion"
+        predicted = model_jobs.batch_predict(spark, source_dir) \
+            .withColumnRenamed("predicted_demand", "forecast_weekly_demand")
+        panel = stages.weekly_panel(spark, source_dir)
+        table = stages.save(spark, source_dir, f"{folder}/weekly_risk", risk.score_weekly_risk(
+            panel.join(predicted, ["sku_id", "week_start"])))
+    else:
+        raise ValueError(f"unknown forecast {forecast!r}")
+    stages.save(spark, source_dir, f"{folder}/reorder_list", rankings.reorder_list(table))
+    stages.save(spark, source_dir, f"{folder}/markdown_list", rankings.markdown_list(table))
     return table
 
 
@@ -150,10 +166,15 @@ def forecast_vs_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _risk(spark, source_dir)
     f, a = F.col("forecast_weekly_demand"), F.col("available_inventory")
     ratio = F.when(a > 0, f / a)
-    return r.agg(F.count(F.lit(1)).alias("rows"), count_if(f > a).alias("forecast_above_stock"),
-                 count_if(f <= a).alias("forecast_within_stock"), count_if(a == 0).alias("no_stock"),
-                 F.avg(ratio).alias("ratio_mean"), F.min(ratio).alias("ratio_min"),
-                 F.median(ratio).alias("ratio_median"), F.max(ratio).alias("ratio_max"))
+    one = r.agg(F.count(F.lit(1)).alias("rows"), count_if(f > a).alias("forecast_above_stock"),
+                count_if(f <= a).alias("forecast_within_stock"), count_if(a == 0).alias("no_stock"),
+                F.avg(ratio).alias("ratio_mean"), F.min(ratio).alias("ratio_min"),
+                F.max(ratio).alias("ratio_max")).withColumn("measure", F.lit("ratio"))
+    median = exact_quantiles(r.select(F.lit("ratio").alias("measure"), ratio.alias("value")),
+                             ["measure"], [0.5])
+    return one.join(F.broadcast(median), "measure", "left").select(
+        "rows", "forecast_above_stock", "forecast_within_stock", "no_stock", "ratio_mean",
+        "ratio_min", F.col("q")[0].alias("ratio_median"), "ratio_max")
 
 
 BUCKET_SPECS = [

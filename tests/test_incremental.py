@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -33,6 +34,27 @@ def test_stream_weekly_demand_matches_batch(spark, data_dir):
     assert same_rows(rerun, got)[0]
 
 
+def test_stream_counts_a_row_sent_again_later_once(spark, tmp_path):
+    # Made-up deliveries: the second repeats a row of the first and adds a late one.
+    schema = ("date string, sku_id string, units_sold string, unit_price string, "
+              "revenue string, promotion string, loaded_at timestamp")
+    load = datetime.datetime(2024, 3, 1)
+    row = ("2024-01-03", "101", "4", "2.0", "8.0", "0", load)
+    late = ("2024-01-05", "101", "3", "2.0", "6.0", "0", load)
+    other = ("2024-02-07", "102", "5", "1.0", "5.0", "0", load)
+    deliveries = [[row, row, other], [row, late], [late]]
+    totals = []
+    for rows in deliveries:
+        spark.createDataFrame(rows, schema).coalesce(1) \
+            .write.mode("append").parquet(str(tmp_path / "sales_daily.parquet"))
+        out = stream_jobs.stream_weekly_demand(spark, str(tmp_path))
+        totals.append(sorted((r[0], str(r[1]), r[2], r[3]) for r in out.collect()))
+    other_week = ("102", "2024-02-05", 5.0, 1)
+    assert totals == [[("101", "2024-01-01", 4.0, 1), other_week],
+                      [("101", "2024-01-01", 7.0, 2), other_week],
+                      [("101", "2024-01-01", 7.0, 2), other_week]]
+
+
 def test_forecast_history_append_once(spark, data_dir):
     src = os.path.join(data_dir, "odd")
     a = log_jobs.forecast_history_append(spark, src).count()
