@@ -3,7 +3,8 @@
 The model counts runs of ORDER characters in trusted text; the counts of shorter runs are the
 numbers of different characters seen before them. Count tables are sharded by run and joined to
 give the probability of every run that occurs in any document. A document's perplexity follows
-from the runs it holds. Each language has its own limit, taken from quantiles of trusted text.
+from the runs it holds. Limits are
+quantiles of trusted text of the same language and length.
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ _PAD = "\0" * (ORDER - 1)
 #: Runs whose probabilities are broadcast (12 bytes each); more are joined to groups of documents.
 BROADCAST_RUNS = 4_000_000
 GROUP_BYTES = 8 << 20
-#: A document may exceed the 99th percentile of trusted log perplexity by this many times the
-#: distance between that percentile and the median.
-MARGIN = 2.0
+#: The share of trusted text of one language and length that stays below the limit.
+LIMIT_QUANTILE = 0.99
+#: Lengths in characters at which limits change: the shorter texts are, the further they scatter.
+LENGTHS = (100, 400)
 #: One in so many trusted documents isn't learnt from and sets the limits instead: the model finds
 #: text that it has learnt from easier than new text of the same quality.
 LIMIT_SHARE = 5
@@ -182,25 +184,27 @@ def _scored_in_groups(docs: DataFrame, table: DataFrame) -> DataFrame:
     )
 
 
-def judged_documents(docs: DataFrame, trusted_ids: DataFrame, margin: float = MARGIN) -> DataFrame:
-    """Perplexity of each document, its language's limit and whether it stays.
+def judged_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """Perplexity of each document, the limit for its language and length, and whether it stays.
 
     ``docs`` has doc_id (unique), text and lang; ``trusted_ids`` has the doc_id of trusted ones.
-    Returns doc_id, lang, log_perplexity, limit and kept. Empty texts go. A language without
-    trusted text, null included, has the limit of all trusted text. Without any, all texts stay.
+    Returns doc_id, lang, log_perplexity, limit and kept. Empty texts go. Where no trusted text has
+    the same length, the limit is that of the language; a language without trusted text, null
+    included, has the limit of all trusted text. Without any, all texts stay.
     """
     trusted_ids = trusted_ids.select("doc_id").distinct()
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(LIMIT_SHARE)) == 0
     # Labels grow with the documents, so this join deals out both sides at every size.
     trusted = docs.join(trusted_ids.where(~aside).hint("merge"), "doc_id", "left_semi")
-    scored = checkpointed(docs.select("doc_id", "lang").join(log_perplexities(docs, trusted), "doc_id"))
+    size = sum((F.length("text") >= n).cast("int") for n in LENGTHS).alias("size")
+    scored = checkpointed(docs.select("doc_id", "lang", size).join(log_perplexities(docs, trusted), "doc_id"))
     sample = scored.join(trusted_ids.where(aside), "doc_id", "left_semi")
-    cuts = F.percentile_approx("log_perplexity", [0.5, 0.99], 10_000)
-    limit = (cuts[1] + margin * (cuts[1] - cuts[0])).alias("limit")
+    limit = F.percentile_approx("log_perplexity", LIMIT_QUANTILE, 10_000)
     everywhere = sample.agg(limit).first()[0]
-    limits = sample.where("lang is not null").groupBy("lang").agg(limit)
-    own = F.coalesce("limit", F.lit(everywhere), F.lit(float("inf")))
-    return scored.join(limits, "lang", "left").select(
+    known = sample.where("lang is not null")
+    by_size, by_lang = known.groupBy("lang", "size").agg(limit.alias("near")), known.groupBy("lang").agg(limit.alias("wide"))
+    own = F.coalesce("near", "wide", F.lit(everywhere), F.lit(float("inf")))
+    return scored.join(by_size, ["lang", "size"], "left").join(by_lang, "lang", "left").select(
         "doc_id", "lang", "log_perplexity", own.alias("limit"), F.coalesce(F.col("log_perplexity") <= own, F.lit(False)).alias("kept")
     )
 

@@ -136,6 +136,18 @@ def test_perplexity_separates_noise_and_has_two_equal_ways(spark, monkeypatch):
     assert all(first[i].log_perplexity == pytest.approx(second[i].log_perplexity) for i in first if i < 101)
 
 
+def test_short_trusted_texts_do_not_widen_the_limit_of_long_ones(spark):
+    rng = random.Random(6)
+    noise = lambda n: " ".join("".join(rng.choice("bcdfgjkqvwxyz") for _ in range(6)) for _ in range(n))
+    docs = [(i, sentence(rng, 100), "en", None) for i in range(600)]
+    docs += [(i, noise(2), "en", None) for i in range(600, 640)]
+    # Corrupted texts made up for the test: a third of their words is noise.
+    docs += [(i, " ".join(sentence(rng, 2) + " " + noise(1) for _ in range(50)), "en", None) for i in range(1000, 1020)]
+    trusted = spark.createDataFrame([(i,) for i in range(640)], "doc_id long")
+    kept = {r.doc_id for r in language_model.judged_documents(spark.createDataFrame(docs, DOCS), trusted).where("kept").collect()}
+    assert not kept & set(range(1000, 1020)) and len(kept & set(range(640))) > 610
+
+
 def test_probabilities_of_seen_contexts_sum_to_one(spark):
     trusted = language_model.run_counts(spark.createDataFrame([("abracadabra abra cadabra",)], "text string"))
     after = [(language_model.text_runs(["xabr" + chr(c)])[0][4].item(),) for c in range(1, 1 << 12)]
