@@ -20,9 +20,12 @@ MASK = "[secret]"
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX = re.compile("(?<![0-9a-f])[0-9a-f]{24,}")
+_HEX_OF_EITHER_CASE = re.compile("(?<![0-9A-Fa-f])[0-9A-Fa-f]{24,}")
 _TOKEN = re.compile(r"(?<![\w-])(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-_PEM = re.compile(r"-----BEGIN ((?:[A-Z]+ )*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{28,}={0,2}")
+_PEM = re.compile(r"-----BEGIN ((?:[A-Z]+ )*)PRIVATE KEY-----([A-Za-z0-9+/=\s\\]+)-----END \1PRIVATE KEY-----")
+#: Line breaks that a JSON or settings file spells out.
+_ESCAPED_BREAK = re.compile(r"\\+[nr]")
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{28,}={0,2}")
 
 
 def _from_base64(text: str) -> bytes | None:
@@ -77,35 +80,39 @@ def is_private_key(data: bytes) -> bool:
     return len(parts) >= 3 and parts[0][0] == 2 and parts[0][2] - parts[0][1] == 1 and data[parts[0][1]] <= 3
 
 
-def _holds_secret(data: bytes | None) -> bool:
-    """Whether decoded bytes are plain text with an assigned secret or an access key in it."""
-    if not data or not data.isascii() or any(b < 9 for b in data):
-        return False
+def _pem_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each private key in PEM form, with real or escaped line breaks."""
+    if "PRIVATE KEY-----" in text:
+        for m in _PEM.finditer(text):
+            if is_private_key(_from_base64(_ESCAPED_BREAK.sub("", m[2])) or b""):
+                yield m.span()
+
+
+def _decoded_kind(data: bytes | None) -> str | None:
+    """What decoded bytes are: a private key, or plain text with a key or another secret in it."""
+    if not data:
+        return None
+    if is_private_key(data):
+        return "private_key"
+    if not data.isascii() or any(b < 9 for b in data):
+        return None
     text = data.decode("ascii")
-    return bool(_ACCESS.search(text)) or any(len(m[2]) >= 6 for m in _ASSIGN.finditer(text))
+    if any(_pem_keys(text)):
+        return "private_key"
+    return "encoded_secret" if _ACCESS.search(text) or any(len(m[2]) >= 6 for m in _ASSIGN.finditer(text)) else None
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end (code points, end exclusive) of each secret, in order of start."""
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
-    for m in _HEX.finditer(text):
-        found.append(("hex", *m.span()))
-        data = bytes.fromhex(m[0][: len(m[0]) // 2 * 2])
-        if is_private_key(data):
-            found.append(("private_key", *m.span()))
-        elif _holds_secret(data):
-            found.append(("encoded_secret", *m.span()))
+    found += [("hex", *m.span()) for m in _HEX.finditer(text)]
+    encoded = [(m.span(), bytes.fromhex(m[0][: len(m[0]) // 2 * 2])) for form in (_HEX, _HEX_OF_EITHER_CASE) for m in form.finditer(text)]
+    encoded += [(m.span(), _from_base64(m[0])) for m in _BASE64.finditer(text)]
+    found += [(kind, *span) for span, data in encoded if (kind := _decoded_kind(data))]
     if "eyJ" in text:
         found += [("signed_token", *m.span()) for m in _TOKEN.finditer(text) if _is_signed_token(m[1], m[2])]
-    if "PRIVATE KEY-----" in text:
-        found += [("private_key", *m.span()) for m in _PEM.finditer(text) if is_private_key(_from_base64(m[2]) or b"")]
-    for m in _BASE64.finditer(text):
-        data = _from_base64(m[0])
-        if data and is_private_key(data):
-            found.append(("private_key", *m.span()))
-        elif _holds_secret(data):
-            found.append(("encoded_secret", *m.span()))
+    found += [("private_key", *span) for span in _pem_keys(text)]
     return sorted(set(found), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

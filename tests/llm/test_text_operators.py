@@ -136,6 +136,19 @@ def test_perplexity_separates_noise_and_has_two_equal_ways(spark, monkeypatch):
     assert all(first[i].log_perplexity == pytest.approx(second[i].log_perplexity) for i in first if i < 101)
 
 
+def test_encoded_keys_are_found_in_every_form():
+    # This key is made up for the test.
+    key = bytes([0x30, 0x26, 2, 1, 0, 0x30, 5, 6, 3, 43, 101, 112, 4, 26, *range(26)])
+    body = base64.b64encode(key).decode()
+    pem = f"-----BEGIN PRIVATE KEY-----\n{body[:40]}\n{body[40:]}\n-----END PRIVATE KEY-----\n"
+    whole = base64.b64encode(pem.encode()).decode()
+    for form in (body, json.dumps(pem)[1:-3], whole, key.hex().upper(), pem.encode().hex()):
+        for before in ("data=", "see ", '{"key": "'):
+            spans = secrets.find_secrets(f"{before}{form} end")
+            assert ("private_key", len(before), len(before) + len(form)) in spans, (before, form)
+    assert not [k for k, *_ in secrets.find_secrets("x " + key.hex().upper()) if k == "hex"]
+
+
 def test_short_trusted_texts_do_not_widen_the_limit_of_long_ones(spark):
     rng = random.Random(6)
     noise = lambda n: " ".join("".join(rng.choice("bcdfgjkqvwxyz") for _ in range(6)) for _ in range(n))
