@@ -4,8 +4,8 @@ Markup decides where it is plain: regions marked as menus, footers, adverts and
 page that marks its article consists of that article. On other pages, the repeated frame is found
 by nearest-URL differencing: pages are sorted by URL path within each host, each page's lines are
 aligned with those of its nearest neighbour by longest common subsequence, and shared lines go.
-Lines inside a marked article stay even if a neighbour has them, as copies of an article would
-otherwise delete each other.
+Copies of an article would delete each other: lines inside a marked article stay even if a neighbour
+has them, and other pages are compared with the nearest page that isn't a copy of them.
 """
 
 from __future__ import annotations
@@ -20,8 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.components import connected_components
 from shelfcast.operators.rankings import global_rank
 
+#: Two pages are copies if they share this much of the shorter one's text and of the longer one's.
+#: A print version lacks the frame; a page with nothing but the frame isn't a copy.
+COPIED_OF_SHORTER, COPIED_OF_LONGER = 0.95, 0.5
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|svg|title|textarea|select)\b[^>]*(?:>.*?(?:</(?P=raw)\s*>|\Z)|\Z)"
@@ -115,6 +120,13 @@ def unshared_lines(lines: list[str], others: list[str]) -> list[str]:
     return [line for i, line in enumerate(lines) if i not in shared]
 
 
+def are_copies(lines: list[str], others: list[str]) -> bool:
+    """Whether two pages hold the same article, perhaps in another frame."""
+    sizes = [sum(map(len, x)) for x in (lines, others)]
+    shared = sizes[0] - sum(map(len, unshared_lines(lines, others)))
+    return shared >= COPIED_OF_SHORTER * min(sizes) and shared >= COPIED_OF_LONGER * max(sizes)
+
+
 def _lines(pages: DataFrame) -> DataFrame:
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,17 +139,40 @@ def _lines(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "html").mapInArrow(lines, "page_id long, url string, marked boolean, lines array<string>")
 
 
+def _copied_neighbours(ranked: DataFrame, pages: DataFrame) -> DataFrame:
+    """Links a and b between the ranks of neighbours on one host that are copies."""
+    next_one = ranked.select((F.col("rank") - 1).alias("rank"), F.col("page_id").alias("other"), F.col("host").alias("other_host"))
+    others = pages.select(F.col("page_id").alias("other"), F.col("lines").alias("other_lines"))
+    pairs = ranked.join(next_one, "rank").where("host = other_host").join(pages.select("page_id", "lines"), "page_id").join(others, "other")
+
+    def copied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranks = [r for r, a, b in zip(*(c.to_pylist() for c in batch.columns)) if are_copies(a, b)]
+            yield pa.record_batch([pa.array(ranks, pa.int64()), pa.array([r + 1 for r in ranks], pa.int64())], ["a", "b"])
+
+    return pairs.select("rank", "lines", "other_lines").mapInArrow(copied, "a long, b long")
+
+
 def _nearest(pages: DataFrame) -> DataFrame:
-    """page_id and the page whose URL path is nearest on the same host, if there is another."""
+    """page_id and the page with the nearest URL path on the same host that isn't a copy, if any.
+
+    Neighbours that are copies form a run. Pages are compared with the runs beside their own, of
+    which the page with most lines stands for all: it has the frame that print versions lack.
+    """
     host = F.lower(F.regexp_extract("url", r"^[^:/?#]+://([^/?#]*)", 1))
     path = F.regexp_extract("url", r"^[^:/?#]+://[^/?#]*([^?#]*)", 1)
-    ranked = global_rank(pages.select("page_id", host.alias("host"), path.alias("path")), [F.col("host"), F.col("path"), F.col("page_id")])
-    next_one = ranked.select((F.col("rank") - 1).alias("rank"), F.col("page_id").alias("other"), F.col("host").alias("other_host"), F.col("path").alias("other_path"))
-    pairs = ranked.join(next_one, "rank").where("host = other_host").select(
-        "page_id", "other", F.levenshtein(F.substring("path", 1, 200), F.substring("other_path", 1, 200)).alias("distance")
+    ranked = global_rank(
+        pages.select("page_id", host.alias("host"), path.alias("path"), F.size("lines").alias("size")), [F.col("host"), F.col("path"), F.col("page_id")]
     )
-    both = pairs.unionByName(pairs.select(F.col("other").alias("page_id"), F.col("page_id").alias("other"), "distance"))
-    return both.groupBy("page_id").agg(F.min(F.struct("distance", "other"))["other"].alias("other"))
+    copied = connected_components(_copied_neighbours(ranked, pages)).select(F.col("node").alias("rank"), F.col("component_id").alias("copied"))
+    placed = ranked.join(copied, "rank", "left").withColumn("run", F.coalesce("copied", "rank"))
+    fullest = F.max(F.struct("size", -F.col("rank"), "page_id", "path"))
+    runs = placed.groupBy("run", "host").agg((F.max("rank") + 1).alias("next"), fullest.alias("fullest"))
+    following = runs.select(F.col("run").alias("next"), "host", F.col("fullest").alias("next_fullest"))
+    beside = runs.join(following, ["next", "host"])
+    both = beside.select("run", F.col("next_fullest").alias("other")).unionByName(beside.select(F.col("next").alias("run"), F.col("fullest").alias("other")))
+    distance = F.levenshtein(F.substring("path", 1, 200), F.substring("other.path", 1, 200))
+    return placed.join(both, "run").groupBy("page_id").agg(F.min(F.struct(distance, "other.page_id"))["page_id"].alias("other"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -148,12 +183,12 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     lines = _lines(pages)
     framed = lines.where("not marked")
-    nearest = _nearest(framed.withColumn("url", F.coalesce("url", F.lit(""))))
+    nearest = _nearest(framed.where(F.size("lines") > 0).withColumn("url", F.coalesce("url", F.lit(""))))
     paired = framed.join(nearest, "page_id", "left").join(framed.select(F.col("page_id").alias("other"), F.col("lines").alias("other_lines")), "other", "left")
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [unshared_lines(a, b or []) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            kept = [a if are_copies(a, b or []) else unshared_lines(a, b or []) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(kept, pa.list_(pa.string()))], ["page_id", "url", "lines"])
 
     unmarked = paired.select("page_id", "url", "lines", "other_lines").mapInArrow(own, "page_id long, url string, lines array<string>")

@@ -45,6 +45,24 @@ def test_frames_without_markup_go_by_nearest_page(spark):
     assert got == {1: "First story", 2: "Second story\nMore of it", 3: "Site name\nAlone", 4: "", 5: ""}
 
 
+def test_copied_pages_keep_their_article(spark):
+    page = lambda *lines: "".join(f"<div>{x}</div>" for x in lines)
+    frame = lambda *lines: page("Site name", *lines, "All rights reserved")
+    first, second = "The first story is long enough to outweigh the frame. " * 3, "Another story, just as long, on the same site. " * 3
+    rows = [
+        (1, "http://h.example/a/1", frame(first)),
+        (2, "http://h.example/a/1/", frame(first)),
+        (3, "http://h.example/a/1/print", page(first)),
+        (4, "http://h.example/a/2", frame(second)),
+        (5, "http://h.example/a/2/", frame(second)),
+        (6, "http://copies.example/1", frame(first)),
+        (7, "http://copies.example/2", frame(first)),
+    ]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    alone = f"Site name\n{first.strip()}\nAll rights reserved"
+    assert got == {1: first.strip(), 2: first.strip(), 3: first.strip(), 4: second.strip(), 5: second.strip(), 6: alone, 7: alone}
+
+
 def test_only_maximal_conversations_stay(spark):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "")]
     rows = [(c, i, r, t) for c, n in ((1, 2), (2, 4), (3, 4), (4, 3)) for i, (r, t) in enumerate(turns[:n])]
