@@ -171,7 +171,7 @@ def _nearest(pages: DataFrame) -> DataFrame:
     following = runs.select(F.col("run").alias("next"), "host", F.col("fullest").alias("next_fullest"))
     beside = runs.join(following, ["next", "host"])
     both = beside.select("run", F.col("next_fullest").alias("other")).unionByName(beside.select(F.col("next").alias("run"), F.col("fullest").alias("other")))
-    distance = F.levenshtein(F.substring("path", 1, 200), F.substring("other.path", 1, 200))
+    distance = F.levenshtein("path", "other.path")
     return placed.join(both, "run").groupBy("page_id").agg(F.min(F.struct(distance, "other.page_id"))["page_id"].alias("other"))
 
 

@@ -63,6 +63,14 @@ def test_copied_pages_keep_their_article(spark):
     assert got == {1: first.strip(), 2: first.strip(), 3: first.strip(), 4: second.strip(), 5: second.strip(), 6: alone, 7: alone}
 
 
+def test_long_paths_are_compared_whole(spark):
+    page = lambda *lines: "".join(f"<div>{x}</div>" for x in lines)
+    start = "http://h.example/" + "long/" * 60
+    rows = [(1, start + "archive/1", page("Archive", "Old story")), (2, start + "news/1", page("News", "One story")), (3, start + "news/2", page("News", "Two stories"))]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[2] == "One story"
+
+
 def test_only_maximal_conversations_stay(spark):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "")]
     rows = [(c, i, r, t) for c, n in ((1, 2), (2, 4), (3, 4), (4, 3)) for i, (r, t) in enumerate(turns[:n])]
