@@ -29,9 +29,9 @@ GROUP_BYTES = 8 << 20
 LIMIT_QUANTILE = 0.99
 #: Lengths in characters at which limits change: the shorter texts are, the further they scatter.
 LENGTHS = (100, 400)
-#: One in so many trusted documents isn't learnt from and sets the limits instead: the model finds
-#: text that it has learnt from easier than new text of the same quality.
-LIMIT_SHARE = 5
+#: Trusted texts that show this quantile. Fewer only show where it may lie, which widens the limit;
+#: with less than the second number there is no limit.
+ENOUGH, LEAST = 100, 20
 
 
 def text_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -188,23 +188,24 @@ def judged_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """Perplexity of each document, the limit for its language and length, and whether it stays.
 
     ``docs`` has doc_id (unique), text and lang; ``trusted_ids`` has the doc_id of trusted ones.
-    Returns doc_id, lang, log_perplexity, limit and kept. Empty texts go. Where no trusted text has
-    the same length, the limit is that of the language; a language without trusted text, null
-    included, has the limit of all trusted text. Without any, all texts stay.
+    Returns doc_id, lang, log_perplexity, limit and kept. Empty texts go. Each half of the documents
+    is judged by a model of the other half's trusted texts, so that all of these are learnt from and
+    all set limits, unaffected by having been learnt from. Where few of them have the same length,
+    the limit is that of the language. In a language with too few of them, null included, all texts stay.
     """
     trusted_ids = trusted_ids.select("doc_id").distinct()
-    aside = F.pmod(F.xxhash64("doc_id"), F.lit(LIMIT_SHARE)) == 0
     # Labels grow with the documents, so this join deals out both sides at every size.
-    trusted = docs.join(trusted_ids.where(~aside).hint("merge"), "doc_id", "left_semi")
+    trusted = docs.join(trusted_ids.hint("merge"), "doc_id", "left_semi")
+    second = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
+    perplexities = log_perplexities(docs.where(~second), trusted.where(second)).unionByName(log_perplexities(docs.where(second), trusted.where(~second)))
     size = sum((F.length("text") >= n).cast("int") for n in LENGTHS).alias("size")
-    scored = checkpointed(docs.select("doc_id", "lang", size).join(log_perplexities(docs, trusted), "doc_id"))
-    sample = scored.join(trusted_ids.where(aside), "doc_id", "left_semi")
-    limit = F.percentile_approx("log_perplexity", LIMIT_QUANTILE, 10_000)
-    everywhere = sample.agg(limit).first()[0]
-    known = sample.where("lang is not null")
-    by_size, by_lang = known.groupBy("lang", "size").agg(limit.alias("near")), known.groupBy("lang").agg(limit.alias("wide"))
-    own = F.coalesce("near", "wide", F.lit(everywhere), F.lit(float("inf")))
-    return scored.join(by_size, ["lang", "size"], "left").join(by_lang, "lang", "left").select(
+    scored = checkpointed(docs.select("doc_id", "lang", F.coalesce("lang", F.lit("")).alias("group"), size).join(perplexities, "doc_id"))
+    sample = scored.join(trusted_ids, "doc_id", "left_semi")
+    cuts, n = F.percentile_approx("log_perplexity", [0.5, LIMIT_QUANTILE], 10_000), F.count("log_perplexity")
+    limit = F.when(n >= ENOUGH, cuts[1]).when(n >= LEAST, 2 * cuts[1] - cuts[0])
+    by_size, by_lang = sample.groupBy("group", "size").agg(limit.alias("near")), sample.groupBy("group").agg(limit.alias("wide"))
+    own = F.coalesce("near", "wide", F.lit(float("inf")))
+    return scored.join(by_size, ["group", "size"], "left").join(by_lang, "group", "left").select(
         "doc_id", "lang", "log_perplexity", own.alias("limit"), F.coalesce(F.col("log_perplexity") <= own, F.lit(False)).alias("kept")
     )
 

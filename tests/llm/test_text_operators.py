@@ -161,6 +161,15 @@ def test_short_trusted_texts_do_not_widen_the_limit_of_long_ones(spark):
     assert not kept & set(range(1000, 1020)) and len(kept & set(range(640))) > 610
 
 
+def test_languages_with_little_trusted_text_stay(spark):
+    rng = random.Random(7)
+    greek = lambda: " ".join("".join(rng.choice("αβγδεζηθικλμνξοπρστυφχψω") for _ in range(5)) for _ in range(60))
+    docs = [(i, sentence(rng, 60), "en", None) for i in range(150)] + [(i, greek(), "el", None) for i in range(200, 230)] + [(i, greek(), "grc", None) for i in range(300, 310)]
+    trusted = spark.createDataFrame([(i,) for i in (*range(150), 200, 201)], "doc_id long")
+    kept = {r.doc_id for r in language_model.judged_documents(spark.createDataFrame(docs, DOCS), trusted).where("kept").collect()}
+    assert kept >= {*range(200, 230), *range(300, 310)}
+
+
 def test_probabilities_of_seen_contexts_sum_to_one(spark):
     trusted = language_model.run_counts(spark.createDataFrame([("abracadabra abra cadabra",)], "text string"))
     after = [(language_model.text_runs(["xabr" + chr(c)])[0][4].item(),) for c in range(1, 1 << 12)]
