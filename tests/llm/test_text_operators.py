@@ -170,6 +170,24 @@ def test_languages_with_little_trusted_text_stay(spark):
     assert kept >= {*range(200, 230), *range(300, 310)}
 
 
+def test_shuffled_words_do_not_read_like_text(spark):
+    rng = random.Random(9)
+    words = sentence(rng, 60).split()
+    after = {w: rng.sample(words, 3) for w in words}
+
+    def text():
+        out = [rng.choice(words)]
+        while len(out) < 80:
+            out.append(rng.choice(after[out[-1]]))
+        return out
+
+    # The shuffled texts are made up for the test.
+    docs = [(i, " ".join(text()), "en", None) for i in range(300)] + [(i, " ".join(rng.sample(t := text(), len(t))), "en", None) for i in range(1000, 1020)]
+    trusted = spark.createDataFrame([(i,) for i in range(300)], "doc_id long")
+    kept = {r.doc_id for r in language_model.judged_documents(spark.createDataFrame(docs, DOCS), trusted).where("kept").collect()}
+    assert not kept & set(range(1000, 1020)) and len(kept) > 290
+
+
 def test_probabilities_of_seen_contexts_sum_to_one(spark):
     trusted = language_model.run_counts(spark.createDataFrame([("abracadabra abra cadabra",)], "text string"))
     after = [(language_model.text_runs(["xabr" + chr(c)])[0][4].item(),) for c in range(1, 1 << 12)]
