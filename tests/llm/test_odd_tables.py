@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import benchmark_leaks, chat, language_model, near_text, near_vectors, packing, page_text, secrets, toxicity, url_lists
+from shelfcast.llm import benchmark_leaks, chat, hidden_markov, language_model, merkle, near_text, near_vectors, packing, page_text, secrets, toxicity, url_lists, whitening
 
 # Names that operators return or use on the way.
 TAKEN = "id ids n n_links n_shingles n_turns component_id kept score length start offset piece sequence_id block member key hash run spans text_2 host line role_2 item_id source target valid_from valid_to perplexity".split()
@@ -24,15 +24,18 @@ TABLES = {
     "changes": ("pattern string, changed_at timestamp, listed boolean", [("bad.example", DAY, True)]),
 }
 OPERATORS = {
+    "hidden_markov": (hidden_markov.scored_documents, "docs"),
     "leaks": (benchmark_leaks.leaked_items, "docs", "items"),
     "chat": (chat.rendered_conversations, "turns"),
     "quality": (language_model.judged_documents, "docs", "trusted"),
+    "merkle": (lambda docs: merkle.proven_documents(docs.withColumn("source", F.col("lang")), fields=("doc_id", "text")), "docs"),
     "near_text": (near_text.near_duplicates, "docs"),
     "near_vectors": (near_vectors.near_duplicate_vectors, "vectors"),
     "packing": (packing.packed_documents, "docs"),
     "pages": (page_text.main_text, "pages"),
     "secrets": (secrets.secret_spans, "docs"),
     "toxicity": (lambda docs: toxicity.toxicity_scores(docs, None), "docs"),
+    "whitening": (lambda vectors: whitening.whitened_vectors(vectors).withColumn("whitened", F.abs("whitened")), "vectors"),
     "url_lists": (url_lists.filtered_captures, "captures", "changes"),
 }
 
