@@ -6,13 +6,12 @@ whose eigenvectors, scaled, make the small whitening matrix; a second product pr
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.mllib.common import callMLlibFunc
-from pyspark.mllib.linalg import Matrices
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.mllib.linalg import DenseMatrix, Matrices, Matrix
+from pyspark.mllib.linalg.distributed import BlockMatrix
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import checkpointed
@@ -41,24 +40,34 @@ def stepped_vectors(vectors: DataFrame) -> DataFrame:
 
 def _centred(rows: DataFrame, n: int, sums: list[int]) -> BlockMatrix:
     """Rows of place and x as a matrix, less the mean; subtracted in whole numbers first."""
-    offsets = F.array(*[F.lit(s) for s in sums])
-    centred = F.zip_with("x", offsets, lambda x, s: (x * n - s) / n)
-    table = MLUtils.convertVectorColumnsFromML(rows.select(F.col("place").alias("index"), array_to_vector(centred).alias("vector")), "vector")
-    return IndexedRowMatrix(table).toBlockMatrix(max(LEAST_ROWS, min(MOST_ROWS, n // BLOCKS)), len(sums))
+    size = max(LEAST_ROWS, min(MOST_ROWS, n // BLOCKS))
+    centred = F.zip_with("x", F.array(*[F.lit(s) for s in sums]), lambda x, s: (x * n - s) / n)
+    block = F.floor(F.col("place") / size).cast("int").alias("block")
+    blocks = rows.select(block, F.struct("place", centred.alias("row")).alias("row")).groupBy("block").agg(F.array_sort(F.collect_list("row"))["row"].alias("rows"))
+
+    def dense(block: Row) -> tuple[tuple[int, int], DenseMatrix]:
+        values = np.array(block["rows"])
+        return (block["block"], 0), DenseMatrix(*values.shape, values.ravel(), True)
+
+    return BlockMatrix(checkpointed(blocks).rdd.map(dense), size, len(sums))
 
 
 def _scatter(rows: BlockMatrix) -> np.ndarray:
     """The matrix's transpose times itself. Many tasks each add up some blocks of rows."""
     splits = -(-rows.numRowBlocks // BLOCKS_PER_TASK)
-    left, right = rows.transpose()._java_matrix_wrapper, rows._java_matrix_wrapper
-    product = left.call("multiply", right._java_model, splits)
+    # The Python method lacks the argument that splits the sum over blocks between tasks.
+    product = rows.transpose()._java_matrix_wrapper.call("multiply", rows._java_matrix_wrapper._java_model, splits)
     return BlockMatrix(product, rows.colsPerBlock, rows.colsPerBlock).toLocalMatrix().toArray()
 
 
 def _rows(matrix: BlockMatrix) -> DataFrame:
-    """place and values of each row."""
-    table = callMLlibFunc("getIndexedRows", matrix.toIndexedRowMatrix()._java_matrix_wrapper._java_model)
-    return table.select(F.col("index").alias("place"), vector_to_array("vector").alias("values"))
+    """place and values of each row of a matrix that is one block wide."""
+    size = matrix.rowsPerBlock
+
+    def rows(block: tuple[tuple[int, int], Matrix]) -> Iterator[tuple[int, list[float]]]:
+        return enumerate(block[1].toArray().tolist(), block[0][0] * size)
+
+    return matrix.blocks.flatMap(rows).toDF("place long, values array<double>")
 
 
 def whitened_vectors(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
