@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.expr import (
+    count_if,
     exact,
     last_non_null,
     round_exact,
@@ -197,3 +198,13 @@ def log_model_scores(scored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("scored_rows"),
         wape(F.col("actual"), F.col("predicted")).alias("cv_wape"))
 
+
+def accuracy_by_step(scored: DataFrame) -> DataFrame:
+    """Errors of forecasts beside their actuals, per ``forecast_week`` and, with null, over all."""
+    actual, made = F.col("actual_units"), F.col("predicted_demand")
+    inside = count_if(actual.between(F.col("lower_bound_80"), F.col("upper_bound_80")))
+    found = scored.rollup("forecast_week").agg(
+        F.count(F.lit(1)).alias("scored_rows"), F.sum(actual).alias("actual_units"),
+        F.sum(made).alias("forecast_units"), wape(actual, made).alias("wape"),
+        (100.0 * inside / F.count(F.lit(1))).alias("within_bounds_percent"))
+    return found.where(F.col("scored_rows") > 0)

@@ -44,15 +44,11 @@ def checked_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return panel
 
 
-def training_panel(spark: SparkSession, source_dir: str, on_short: str = "skip") -> DataFrame:
-    """The panel the models train on; SKUs under 52 weeks stop training or are left out."""
-    panel = checked_panel(spark, source_dir)
+def require_full_season(panel: DataFrame) -> None:
+    """Stop when a SKU has under 52 weeks of history."""
     cov = reconcile.history_coverage(panel, SEASON).first()
-    if cov["skus_short"] and on_short == "error":
+    if cov["skus_short"]:
         raise ValueError(f"{cov['skus_short']} SKUs have under {SEASON} weeks of history")
-    weeks = panel.groupBy("sku_id").agg(F.count_distinct("week_start").alias("_n"))
-    keep = weeks.where(F.col("_n") >= SEASON).select("sku_id")
-    return panel.join(keep, "sku_id", "left_semi")
 
 
 def _features(spark, source_dir, panel):
@@ -78,8 +74,7 @@ def _fit_all(spark, source_dir, model, settings):
     path = _dir(spark, source_dir, model, settings)
     if is_stored(spark, path + "/metadata"):
         return PipelineModel.load(path)
-    panel = training_panel(spark, source_dir)
-    feats = weekly.fill_features(_features(spark, source_dir, panel))
+    feats = weekly.fill_features(_features(spark, source_dir, checked_panel(spark, source_dir)))
     m = models.fit(models.in_large_partitions(feats), model, settings)
     m.write().overwrite().save(path)
     return m
@@ -94,16 +89,17 @@ def _model_summary(spark, model_name, m, train_rows, settings):
 
 def train_gbt_shallow(spark: SparkSession, source_dir: str,
                       settings: models.BoostingSettings = models.DEFAULT_SETTINGS) -> DataFrame:
-    """Fits and stores the depth-4 model; returns its feature importances."""
+    """Fits and stores the depth-4 model on all SKUs' rows; returns its feature importances."""
     m = _fit_all(spark, source_dir, "gbt_shallow", settings)
-    n = training_panel(spark, source_dir).count()
+    n = checked_panel(spark, source_dir).count()
     return _model_summary(spark, "gbt_shallow", m, n, settings)
 
 
 def train_gbt_deep(spark: SparkSession, source_dir: str,
                    settings: models.BoostingSettings = models.DEFAULT_SETTINGS) -> DataFrame:
+    """Fits and stores the depth-5 model on all SKUs' rows; returns its feature importances."""
     m = _fit_all(spark, source_dir, "gbt_deep", settings)
-    n = training_panel(spark, source_dir).count()
+    n = checked_panel(spark, source_dir).count()
     return _model_summary(spark, "gbt_deep", m, n, settings)
 
 
@@ -115,11 +111,12 @@ def train_champion(spark: SparkSession, source_dir: str, k: int = FOLDS, on_shor
                    settings: models.BoostingSettings = models.DEFAULT_SETTINGS) -> DataFrame:
     """Whole training job; stores fold results, leaderboard, champion model and manifest.
 
-    Backtests use the whole panel; SKUs under 52 weeks stop the job
-    (``on_short='error'``) or are left out of the final refit (``'skip'``).
+    Backtests skip rows that lack a full season before them; the champion is
+    refitted on all rows. With ``on_short='error'`` SKUs under 52 weeks stop the job.
     """
-    training_panel(spark, source_dir, on_short)
     panel = checked_panel(spark, source_dir)
+    if on_short == "error":
+        require_full_season(panel)
     folds = forecast.rolling_origin_folds(panel, k)
     naive = forecast.backtest_seasonal_naive(panel, folds)
     trees = models.backtest_models(_features(spark, source_dir, panel), folds,
@@ -164,9 +161,10 @@ def load_champion(spark: SparkSession, source_dir: str,
     return name, model
 
 
-def batch_predict(spark: SparkSession, source_dir: str) -> DataFrame:
+def batch_predict(spark: SparkSession, source_dir: str,
+                  settings: models.BoostingSettings = models.DEFAULT_SETTINGS) -> DataFrame:
     """Scores every weekly feature row with the stored champion."""
-    name, model = load_champion(spark, source_dir)
+    name, model = load_champion(spark, source_dir, settings)
     panel = checked_panel(spark, source_dir)
     if model is None:
         return forecast.seasonal_naive_fallback(panel).select(
@@ -181,20 +179,22 @@ def feature_importance(spark: SparkSession, source_dir: str, k: int = 15) -> Dat
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
-def champion_predictor(spark: SparkSession, source_dir: str):
-    name, model = load_champion(spark, source_dir)
+def champion_predictor(spark: SparkSession, source_dir: str,
+                       settings: models.BoostingSettings = models.DEFAULT_SETTINGS):
+    name, model = load_champion(spark, source_dir, settings)
     if model is None:
         return recursion.seasonal_naive_step
     return model.transform
 
 
-def recursive_forecast(spark: SparkSession, source_dir: str, horizon: int = 6) -> DataFrame:
+def recursive_forecast(spark: SparkSession, source_dir: str, horizon: int = 6,
+                       settings: models.BoostingSettings = models.DEFAULT_SETTINGS) -> DataFrame:
     """Champion forecast 1..h weeks ahead for every SKU; appended to the forecast history."""
     if not 6 <= horizon <= 8:
         raise ValueError("horizon must be 6 to 8 weeks")
-    name, _ = load_champion(spark, source_dir)
+    name, _ = load_champion(spark, source_dir, settings)
     out = recursion.recursive_forecast(checked_panel(spark, source_dir),
-                                       champion_predictor(spark, source_dir), horizon,
+                                       champion_predictor(spark, source_dir, settings), horizon,
                                        codes=stages.sku_codes(spark, source_dir))
     out = stages.save(spark, source_dir, f"forecasts/horizon{horizon}", out)
     # The champion's own runs go to their own history table, beside the one
@@ -210,6 +210,48 @@ def recursive_forecast(spark: SparkSession, source_dir: str, horizon: int = 6) -
     return out
 
 
+def replayed_forecast(panel: DataFrame, champion: str, horizon: int = 6,
+                      settings: models.BoostingSettings = models.DEFAULT_SETTINGS) -> DataFrame:
+    """The champion's forecast as if made ``horizon`` weeks before the panel's last week.
+
+    Only earlier rows are known: the kind of model that is champion is fitted on
+    them anew, with SKU codes of their own, so later demand changes nothing.
+    Returns every forecast that has an actual by now, beside it.
+    """
+    if not 6 <= horizon <= 8:
+        raise ValueError("horizon must be 6 to 8 weeks")
+    last = panel.agg(F.max("week_start")).first()[0]
+    cutoff = F.date_sub(F.lit(last).cast("date"), 7 * horizon)
+    known = panel.where(F.col("week_start") < cutoff)
+    codes = weekly.encode_sku(known)
+    predictor = recursion.seasonal_naive_step
+    if champion in models.MODEL_SHAPES:
+        rows = weekly.fill_features(weekly.build_weekly_features(known, codes))
+        predictor = models.fit(models.in_large_partitions(rows), champion, settings).transform
+    made = recursion.recursive_forecast(known, predictor, horizon, codes=codes)
+    actual = panel.where(F.col("week_start") >= cutoff).select(
+        "sku_id", "week_start", F.col("weekly_units_sold").alias("actual_units"))
+    return made.join(actual, ["sku_id", "week_start"]).select(
+        "sku_id", "forecast_week", "week_start", "actual_units", "predicted_demand",
+        "lower_bound_80", "upper_bound_80")
+
+
+def champion_forecast_accuracy(spark: SparkSession, source_dir: str, horizon: int = 6,
+                               settings: models.BoostingSettings = models.DEFAULT_SETTINGS
+                               ) -> DataFrame:
+    """How close the champion's forecast of the last weeks came, per step and over all steps.
+
+    The scored forecasts are stored beside their actuals.
+    """
+    name, _ = load_champion(spark, source_dir, settings)
+    scored = replayed_forecast(checked_panel(spark, source_dir), name, horizon, settings)
+    scored = stages.save(spark, source_dir,
+                         f"models/{settings.key()}/k{FOLDS}/replay/horizon{horizon}", scored)
+    return evaluation.accuracy_by_step(scored).withColumn("model", F.lit(name)).select(
+        "forecast_week", "model", "scored_rows", "actual_units", "forecast_units", "wape",
+        "within_bounds_percent")
+
+
 def _run_id(spark, source_dir, horizon):
     """A run id fixed by the inputs and code, so a retried run appends nothing new."""
     import zlib
