@@ -89,6 +89,10 @@ NEEDS = {
     "reconcile_skus": ["_clean_sales", "_panel"],
     "reconcile_dates": ["_clean_sales", "_panel"],
     "daily_features_extended": ["_clean_sales", "_panel"],
+    "safety_stock_levels": ["_clean_sales", "_panel"],
+    "risk_alert_hits": ["_clean_sales", "_panel", "_risk"],
+    "short_history_forecast": ["_clean_sales", "_panel"],
+    "stream_stock_alerts": ["_log"],
 }
 
 
