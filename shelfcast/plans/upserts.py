@@ -11,7 +11,8 @@ so a nightly merge costs the size of those months, not of the table.
   merging the same load twice changes nothing, and a merge cut off half way
   is repaired by running it again. A re-sent row is an exact copy,
   ``loaded_at`` included, so it falls in the same load and counts once after
-  the load is de-duplicated. Merged loads are recorded so a rerun skips them.
+  the load is de-duplicated. Merged loads are recorded with their number of
+  rows and latest row: a rerun skips them, until more rows of that day arrive.
 * Stock counts per (SKU, day): a later-loaded recount replaces the earlier
   figure; applying the same rows again changes nothing.
 
@@ -25,7 +26,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import clean
@@ -69,12 +70,29 @@ def _stored_months(spark: SparkSession, base: str, months: list[str]) -> DataFra
     return spark.read.parquet(base + "/table").where(F.col("month").isin(months))
 
 
+def _grown_loads(spark: SparkSession, rows: DataFrame, ledger: str) -> DataFrame:
+    """Size and latest row of each load that is new or has more rows than when it was merged."""
+    loads = rows.groupBy("load_day").agg(F.count(F.lit(1)).alias("rows"),
+                                         F.max("loaded_at").alias("last_loaded_at"))
+    if not is_stored(spark, ledger):
+        return loads
+    merged = spark.read.parquet(ledger).groupBy("load_day").agg(
+        F.max("rows").alias("_rows"), F.max("last_loaded_at").alias("_last"))
+    grown = F.col("_rows").isNull() | (F.col("rows") > F.col("_rows")) | (F.col("last_loaded_at") > F.col("_last"))
+    return loads.join(merged, "load_day", "left").where(grown).select(loads.columns)
+
+
 def merge_sales_loads(spark: SparkSession, rows: DataFrame, base: str) -> DataFrame:
-    """Merge every not-yet-merged load of cleaned sales rows into the demand table."""
-    ledger = base + "/_merged_loads"
-    rows = rows.withColumn("load_day", F.to_date("loaded_at"))
-    if is_stored(spark, ledger):
-        rows = rows.join(broadcast_if_small(spark.read.parquet(ledger)), "load_day", "left_anti")
+    """Merge new and grown loads of cleaned sales rows into the demand table.
+
+    ``rows`` holds all rows of each of its loads so far. Rows without a load
+    time are one load.
+    """
+    ledger = base + "/_load_sizes"
+    day = F.coalesce(F.to_date("loaded_at"), F.lit("1970-01-01").cast("date"))
+    rows = rows.withColumn("load_day", day)
+    grown = _grown_loads(spark, rows, ledger).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.join(broadcast_if_small(grown.select("load_day")), "load_day", "left_semi")
     fresh = (rows.distinct()
              .groupBy("sku_id", "date", "load_day")
              .agg(F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"),
@@ -90,10 +108,10 @@ def merge_sales_loads(spark: SparkSession, rows: DataFrame, base: str) -> DataFr
                 kept.where(~F.col("load_day").isin(loads)).unionByName(fresh)
             _replace_months(spark, base, new_rows.select(*[c.split()[0] for c in
                                                           CONTRIB_SCHEMA.split(", ")]))
-            spark.createDataFrame([(d,) for d in loads], "load_day date") \
-                .write.mode("append").parquet(ledger)
+            grown.write.mode("append").parquet(ledger)
     finally:
         fresh.unpersist()
+        grown.unpersist()
     return demand_table(spark, base)
 
 
@@ -109,9 +127,9 @@ def demand_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_demand_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = clean.typed_sales(stages.raw(spark, source_dir, "sales_daily"),
-                             observation=Observation("sales_loads"))
-    out = merge_sales_loads(spark, rows, lasting_path(spark, source_dir, "upsert/daily_demand"))
+    """Daily units and revenue per SKU, kept current from the nightly loads of sales."""
+    out = merge_sales_loads(spark, stages.clean_sales(spark, source_dir),
+                            lasting_path(spark, source_dir, "upsert/daily_demand"))
     return out.select("sku_id", "date", "units_sold", "revenue", "rows", "last_loaded_at")
 
 

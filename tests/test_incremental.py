@@ -23,6 +23,19 @@ def test_daily_demand_upsert_is_idempotent_and_matches_batch(spark, data_dir):
     assert ok, msg
 
 
+def test_rows_that_arrive_later_on_a_merged_day_are_added(spark, tmp_path):
+    schema = "sku_id string, date date, units_sold double, revenue double, loaded_at timestamp"
+    day = datetime.date(2024, 3, 1)
+    morning = ("101", day, 5.0, 10.0, datetime.datetime(2024, 3, 2, 8))
+    evening = ("101", day, 7.0, 14.0, datetime.datetime(2024, 3, 2, 20))
+    undated = ("101", day, 1.0, 2.0, None)
+    units = []
+    for rows in ([morning], [morning, evening], [evening, morning, morning], [morning, evening, undated]):
+        out = upserts.merge_sales_loads(spark, spark.createDataFrame(rows, schema), str(tmp_path / "demand"))
+        units += [(r["units_sold"], r["rows"]) for r in out.collect()]
+    assert units == [(5.0, 1), (12.0, 2), (12.0, 2), (13.0, 3)]
+
+
 def test_stream_weekly_demand_matches_batch(spark, data_dir):
     src = os.path.join(data_dir, "sf0.001")
     got = [tuple(r) for r in stream_jobs.stream_weekly_demand(spark, src).collect()]
