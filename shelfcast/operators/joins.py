@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.expr import monday_weekday, week_start
+from shelfcast.functions.expr import monday_weekday, nan_to_null, week_start
 from shelfcast.operators.sequence import DEFAULT_BLOCK_ROWS, add_positions, blocked_window
 
 # Within a SKU, daily rows are ordered by these columns (date first).
@@ -79,7 +79,8 @@ def daily_base(sales: DataFrame, master: DataFrame, calendar: DataFrame,
     m = per_sku_side(master.select("sku_id", "product_name", "category", "list_price",
                                    F.col("reorder_point").alias("_master_rp")))
     cal = broadcast_if_small(calendar.select("date", "day_name", "is_weekend", "is_holiday"))
-    stock = asof_stock(sales, snapshots)
+    stock = asof_stock(sales, snapshots.withColumn("safety_level", nan_to_null("safety_level")),
+                       [*STOCK_COLUMNS, "safety_level"])
     d = F.col("date")
     extra = [c for c in ("sku_row",) if c in sales.columns]
     return (sales.join(m, "sku_id", "left")
@@ -89,7 +90,7 @@ def daily_base(sales: DataFrame, master: DataFrame, calendar: DataFrame,
             .select("date", "sku_id", "units_sold", "unit_price", "promotion", "revenue",
                     "loaded_at", "product_name", "category", "list_price", "reorder_point",
                     "day_name", "is_weekend", "is_holiday", "on_hand_units", "on_order_units",
-                    "lead_time_days",
+                    "lead_time_days", "safety_level",
                     F.year(d).alias("year"), F.month(d).alias("month_num"),
                     F.weekofyear(d).alias("week_num"), monday_weekday(d).alias("day_of_week"),
                     week_start(d).alias("week_start"), *extra))
@@ -134,4 +135,4 @@ def build_daily_table(sales: DataFrame, master: DataFrame, calendar: DataFrame,
     columns), so the dimension and stock joins run once.
     """
     base = daily_base(add_daily_position(sales), master, calendar, snapshots)
-    return add_daily_lags(base, block_rows).select(*DAILY_COLUMNS, "sku_row")
+    return add_daily_lags(base, block_rows).select(*DAILY_COLUMNS, "safety_level", "sku_row")

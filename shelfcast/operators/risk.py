@@ -24,7 +24,12 @@ from shelfcast.functions.expr import band, clip, first_match, pct, round_half_ev
 
 @dataclass(frozen=True)
 class RiskPolicy:
-    """Thresholds and defaults of the composite weekly risk model."""
+    """Thresholds and defaults of the composite weekly risk model.
+
+    With ``recorded_safety`` the safety stock recorded with each count is used:
+    the reorder point stands in where none is recorded, and 1.2 times the
+    reorder point for a level of 0 or less. Otherwise it is the reorder point.
+    """
 
     high: float = 70.0
     medium: float = 40.0
@@ -36,6 +41,7 @@ class RiskPolicy:
     high_lead_time_days: float = 21.0
     markdown_high: float = 70.0
     markdown_medium: float = 50.0
+    recorded_safety: bool = False
 
     @property
     def critical(self) -> float:
@@ -85,8 +91,11 @@ def inventory_position(df: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> Da
         "on_hand_units": F.coalesce(F.col("on_hand_units"), F.lit(0.0)),
         "on_order_units": F.coalesce(F.col("on_order_units"), F.lit(0.0)),
     })
-    out = out.withColumn("safety_level", F.when(F.col("reorder_point") > 0,
-                                                F.col("reorder_point")).otherwise(F.lit(0.0)))
+    safety = F.when(F.col("reorder_point") > 0, F.col("reorder_point")).otherwise(F.lit(0.0))
+    if policy.recorded_safety:
+        level = F.coalesce(F.col("safety_level"), F.col("reorder_point"))
+        safety = F.when(level <= 0, 1.2 * F.col("reorder_point")).otherwise(level)
+    out = out.withColumn("safety_level", safety)
     a = F.greatest(F.col("on_hand_units") + F.col("on_order_units"), F.lit(0.0))
     out = out.withColumn("available_inventory", a)
     out = out.withColumn("lead_time_demand", f * F.col("lead_time_days") / 7.0)

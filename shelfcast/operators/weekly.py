@@ -43,12 +43,14 @@ def build_weekly_panel(daily: DataFrame) -> DataFrame:
     """Sum units per SKU and Monday week; carry each column's last non-null value of the week.
 
     One grouped aggregation: partial sums and ``max_by`` run map-side, so a
-    best seller's rows are combined before the shuffle.
+    best seller's rows are combined before the shuffle. The recorded safety
+    stock is carried too, where the daily rows have it.
     """
     order = F.struct(*[F.col(c) for c in DAILY_ORDER])
     aggs = [F.sum("units_sold").alias("weekly_units_sold")]
-    aggs += [last_non_null(F.col(c), order).alias(c) for c in PANEL_CARRIED]
-    return daily.groupBy("sku_id", "week_start").agg(*aggs).select(*PANEL_COLUMNS)
+    recorded = [c for c in ("safety_level",) if c in daily.columns]
+    aggs += [last_non_null(F.col(c), order).alias(c) for c in [*PANEL_CARRIED, *recorded]]
+    return daily.groupBy("sku_id", "week_start").agg(*aggs).select(*PANEL_COLUMNS, *recorded)
 
 
 def weekly_lag_features(panel: DataFrame) -> DataFrame:

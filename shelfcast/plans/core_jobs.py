@@ -115,7 +115,7 @@ def build_daily_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_weekly_panel(spark: SparkSession, source_dir: str, refresh: bool = False) -> DataFrame:
     """The stored weekly panel (reused unless rebuilt with ``refresh``)."""
-    return stages.weekly_panel(spark, source_dir, refresh=refresh)
+    return stages.weekly_panel(spark, source_dir, refresh=refresh).select(*weekly.PANEL_COLUMNS)
 
 
 def weekly_lag_features(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.expr import clip, count_if, round_half_even as r2
-from shelfcast.operators import profile, rankings, risk
+from shelfcast.operators import models, profile, rankings, risk
 from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.plans import model_jobs, stages
 
@@ -19,27 +19,32 @@ def _risk(spark, src):
     return stages.weekly_risk(spark, src)
 
 
-def weekly_risk_scores(spark: SparkSession, source_dir: str,
-                       forecast: str = "seasonal_naive") -> DataFrame:
-    """Scores every SKU-week once and publishes the risk table and both action lists.
+def _publish_lists(spark, src, table, folder):
+    stages.save(spark, src, f"{folder}/reorder_list", rankings.reorder_list(table))
+    stages.save(spark, src, f"{folder}/markdown_list", rankings.markdown_list(table))
+    return table
+
+
+def weekly_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores every SKU-week once and publishes the risk table and both action lists."""
+    return _publish_lists(spark, source_dir, stages.weekly_risk(spark, source_dir), "published")
+
 
-    With ``forecast="champion"`` the stored champion model predicts each week's
-    demand; its tables are published beside those of the seasonal-naive forecast.
+def champion_weekly_risk(spark: SparkSession, source_dir: str,
+                         settings: models.BoostingSettings = models.DEFAULT_SETTINGS) -> DataFrame:
+    """Weekly risk by the stored champion's forecast and the safety stock recorded with the counts.
+
+    Its risk table and action lists are published beside those of the
+    seasonal-naive forecast.
     """
-    if forecast == "seasonal_naive":
-        table, folder = stages.weekly_risk(spark, source_dir), "published"
-    elif forecast == "champion":
-        folder = "published/champion"
-        predicted = model_jobs.batch_predict(spark, source_dir) \
-            .withColumnRenamed("predicted_demand", "forecast_weekly_demand")
-        panel = stages.weekly_panel(spark, source_dir)
-        table = stages.save(spark, source_dir, f"{folder}/weekly_risk", risk.score_weekly_risk(
-            panel.join(predicted, ["sku_id", "week_start"])))
-    else:
-        raise ValueError(f"unknown forecast {forecast!r}")
-    stages.save(spark, source_dir, f"{folder}/reorder_list", rankings.reorder_list(table))
-    stages.save(spark, source_dir, f"{folder}/markdown_list", rankings.markdown_list(table))
-    return table
+    predicted = model_jobs.batch_predict(spark, source_dir, settings) \
+        .withColumnRenamed("predicted_demand", "forecast_weekly_demand")
+    panel = stages.weekly_panel(spark, source_dir)
+    table = risk.score_weekly_risk(panel.join(predicted, ["sku_id", "week_start"]),
+                                   risk.RiskPolicy(recorded_safety=True))
+    folder = f"published/champion/{settings.key()}"
+    table = stages.save(spark, source_dir, f"{folder}/weekly_risk", table)
+    return _publish_lists(spark, source_dir, table, folder)
 
 
 def inventory_position(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import models
-from shelfcast.plans import model_jobs, stages
+from shelfcast.operators import models, risk
+from shelfcast.plans import model_jobs, risk_jobs, stages
 from tests.test_models import shifted_panel
 
 SETTINGS = models.quick_settings(10)
@@ -76,3 +77,21 @@ def test_replay_is_scored_per_step_and_over_all(spark, source):
     assert total["scored_rows"] == 18 == sum(r["scored_rows"] for r in rows.values())
     assert total["actual_units"] == pytest.approx(sum(r["actual_units"] for r in rows.values()))
     assert 0 <= total["wape"] < 25 and total["within_bounds_percent"] > 80
+
+
+def test_recorded_safety_stock_counts_where_given(spark):
+    rows = [(8.0, 20.0, 8.0), (None, 20.0, 20.0), (0.0, 20.0, 24.0), (-3.0, 20.0, 24.0), (None, None, 0.0)]
+    panel = spark.createDataFrame([(i, 5.0, 50.0, 0.0, 7.0, level, point) for i, (level, point, _) in enumerate(rows)],
+                                  "sku_id int, forecast_weekly_demand double, on_hand_units double, "
+                                  "on_order_units double, lead_time_days double, safety_level double, reorder_point double")
+    got = risk.inventory_position(panel, risk.RiskPolicy(recorded_safety=True)).orderBy("sku_id").collect()
+    assert [r["safety_level"] for r in got] == [want for *_, want in rows]
+
+
+def test_champion_risk_covers_the_panel_with_recorded_safety_stock(spark, data_dir):
+    src = os.path.join(data_dir, "odd")
+    got = risk_jobs.champion_weekly_risk(spark, src, models.quick_settings(2))
+    panel = stages.weekly_panel(spark, src)
+    assert got.count() == panel.count() == got.select("sku_id", "week_start").distinct().count()
+    both = got.join(panel.select("sku_id", "week_start", F.col("safety_level").alias("recorded")), ["sku_id", "week_start"])
+    assert both.where("recorded > 0").count() > 0 == both.where("recorded > 0 AND safety_level <> recorded").count()
