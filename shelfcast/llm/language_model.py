@@ -1,15 +1,17 @@
-"""Text quality by interpolated modified Kneser-Ney models of words and of characters.
-
-The word model counts runs of three words in trusted text and shows whether words follow each other
-as they do there. The character model counts runs of ORDER characters; it judges spelling and the
-words that trusted text lacks. In both, the counts of shorter runs are the numbers of different words
-or characters seen before them. Count tables are sharded by run and joined to the runs of all
-documents. Limits are quantiles of trusted text of the same language and length.
+"""Text quality by an interpolated modified Kneser-Ney model of runs in trusted text.
+
+The model reads each text twice. Its characters show whether words are spelt as in trusted text. Its
+words, each written as the one character that stands for its class, show whether words follow each
+other as they do there. In both readings runs of ORDER characters are counted; the counts of shorter
+runs are the numbers of different characters seen before them. Count tables are sharded by run and
+joined to the runs of all documents. Limits are quantiles of trusted text of the same language and
+length.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,8 +28,11 @@ _PAD = "\0" * (ORDER - 1)
 #: Runs whose probabilities are broadcast (12 bytes each); more are joined to groups of documents.
 BROADCAST_RUNS = 4_000_000
 GROUP_BYTES = 8 << 20
-#: Words and marks. A run's key combines its words' hashes, each turned by so many bits more.
-_WORD, TURN = re.compile(r"[^\W_]+|[^\w\s]+|_+"), 21
+#: Words and marks. Those of up to SHORT letters have classes of their own, as far as there are
+#: enough; the others belong to the class of their ending. Private characters stand for classes.
+_WORD = re.compile(r"[^\W_]+|[^\w\s]+|_+")
+SHORT, CLASSES, FIRST_CLASS = 3, 32, 0xE000
+REMEMBERED_WORDS = 400_000
 #: The share of trusted text of one language and length that stays below each of the two limits.
 LIMIT_QUANTILE = 0.995
 #: Lengths in characters at which limits change: the shorter texts are, the further they scatter.
@@ -185,129 +190,43 @@ def _scored_in_groups(docs: DataFrame, table: DataFrame) -> DataFrame:
     )
 
 
-def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of a list of texts' words, the text of each, and all different words with their hashes.
-
-    Each text begins with two empty words and ends with one.
-    """
-    lists = [["", "", *_WORD.findall(t or ""), ""] for t in texts]
-    codes, words = pd.factorize(np.array([w for words in lists for w in words], object))
-    hashes = pd.util.hash_array(words, categorize=False)
-    return hashes[codes], np.repeat(np.arange(len(texts)), [len(x) for x in lists]), words, hashes
-
-
-def _turned(hashes: np.ndarray, by: int) -> np.ndarray:
-    return hashes << np.uint64(by) | hashes >> np.uint64(64 - by)
-
-
-def _key(*words: str) -> Column:
-    """The key of one to three words, from columns with their hashes; as in :func:`word_keys`."""
-    key = F.col(words[-1])
-    for i, word in enumerate(reversed(words[:-1]), 1):
-        key = key.bitwiseXOR(F.shiftleft(word, TURN * i).bitwiseOR(F.shiftrightunsigned(word, 64 - TURN * i)))
-    return key.alias("key")
-
-
-def word_keys(docs: DataFrame) -> DataFrame:
-    """Runs of one to three words in each document: doc_id, key and share, the count for each word.
-
-    A text without words has no rows.
-    """
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, texts in _slices(batch, 1):
-                one, doc, *_ = _words(texts)
-                two = one[1:] ^ _turned(one[:-1], TURN)
-                three = two[1:] ^ _turned(one[:-2], 2 * TURN)
-                inside = [doc[k:] == doc[: len(doc) - k] for k in range(3)]
-                inside[0] = np.append([False, False], inside[2])  # the words that are predicted
-                found = np.concatenate([k[i] for k, i in zip((one, two, three), inside)])
-                docs_of = np.concatenate([doc[k:][i] for k, i in enumerate(inside)])
-                _, at, n = np.unique(found + docs_of.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True, return_counts=True)
-                n_words = np.bincount(doc, minlength=len(texts)) - 2  # with the end
-                some = n_words[docs_of[at]] > 1
-                at, n = at[some], n[some]
-                ids = batch.column(0).slice(first, len(texts)).take(pa.array(docs_of[at]))
-                whole = pa.record_batch([ids, pa.array(found[at].view(np.int64)), pa.array((n / n_words[docs_of[at]]).astype(np.float32))], ["doc_id", "key", "share"])
-                yield from (whole.slice(i, 100_000) for i in range(0, len(whole), 100_000))
-
-    return docs.select("doc_id", "text").mapInArrow(keys, "doc_id long, key long, share float")
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often three words follow each other: their hashes u, v and w, and n."""
+class _Classes(dict):
+    """The character that stands for each word's class, worked out once."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in _slices(batch, 0):
-                one, doc, *_ = _words(texts)
-                own = doc[2:] == doc[:-2]
-                whole = pa.record_batch([pa.array(x[own].view(np.int64)) for x in (one[:-2], one[1:-1], one[2:])], ["u", "v", "w"])
-                yield from (whole.slice(i, 100_000) for i in range(0, len(whole), 100_000))
+    def __missing__(self, word: str) -> str:
+        ending = word if len(word) <= SHORT else "-" + word[-2:]
+        self[word] = chr(FIRST_CLASS + zlib.crc32(ending.lower().encode("utf-8", "surrogatepass")) % CLASSES)
+        return self[word]
 
-    return docs.select("text").mapInArrow(count, "u long, v long, w long").groupBy("u", "v", "w").agg(F.count("*").alias("n"))
+    def of(self, text: str) -> str:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return "".join(map(self.__getitem__, _WORD.findall(text)))
 
 
-def vocabulary(docs: DataFrame) -> DataFrame:
-    """All different words: key and text."""
+def readings(docs: DataFrame) -> DataFrame:
+    """Each text as it is, with reading 0, and as its words' classes, with reading 1."""
 
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = _Classes()
         for batch in batches:
-            for _, texts in _slices(batch, 0):
-                *_, found, hashes = _words(texts)
-                yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(found, pa.string())], ["key", "text"])
-
-    return docs.select("text").mapInArrow(words, "key long, text string").groupBy("key").agg(F.min("text").alias("text"))
-
+            words = pa.array((None if t is None else classes.of(t) for t in batch.column(1).to_pylist()), pa.string())
+            for reading, texts in enumerate((batch.column(1), words)):
+                yield pa.record_batch([batch.column(0), texts, pa.repeat(pa.scalar(reading, pa.int32()), len(batch))], ["doc_id", "text", "reading"])
 
-def word_values(three: DataFrame, spelt: DataFrame) -> DataFrame:
-    """What each run of words adds to the log probability of a text that holds it: key and value.
-
-    A word brings its own probability; a longer run corrects that of its last word where trusted
-    text has the run. Runs that words follow also bring the share left to unseen words. A key's
-    rows add up. ``three`` has the counts of trusted text; ``spelt`` has key and log_p, by their
-    characters, of words that it lacks.
-    """
-    two = checkpointed(three.groupBy("v", "w").agg(F.count("*").alias("n")))
-    one = checkpointed(two.groupBy("w").agg(F.count("*").alias("n")))
-    by = [_discounts(x) for x in (one, two, three)]
-    total, freed = one.agg(F.sum("n"), F.sum(_discount(F.col("n"), by[0]))).first()
-    unseen = float(freed / total) if total else 1.0
-    left = lambda counts, d, *context: counts.groupBy(*context).agg(F.sum("n").alias("total"), (F.sum(_discount(F.col("n"), d)) / F.sum("n")).alias("left"))
-    after_one, after_two = left(two, by[1], "v"), left(three, by[2], "u", "v")
-    direct = lambda d: (F.col("n") - _discount(F.col("n"), d)) / F.col("total")
-    p1 = one.select("w", ((F.col("n") - _discount(F.col("n"), by[0])) / F.lit(total or 1)).alias("p1"))
-    p2 = two.join(after_one, "v").join(p1, "w").select("v", "w", (F.col("left") * F.col("p1")).alias("before"), (direct(by[1]) + F.col("left") * F.col("p1")).alias("p2"))
-    p2 = checkpointed(p2)
-    p3 = three.join(after_two, ["u", "v"]).join(p2.select("v", "w", "p2"), ["v", "w"])
-    shorter = F.col("left") * F.col("p2")
-    parts = [
-        p1.select(_key("w"), F.log("p1").alias("value")),
-        spelt.select("key", F.log(F.lit(unseen)) + F.col("log_p")),
-        after_one.select(_key("v"), F.log("left")),
-        p2.select(_key("v", "w"), F.log(F.col("p2") / F.col("before"))),
-        after_two.select(_key("u", "v"), F.log("left")),
-        p3.select(_key("u", "v", "w"), F.log((direct(by[2]) + shorter) / shorter)),
-    ]
-    whole = parts[0]
-    for part in parts[1:]:
-        whole = whole.union(part)
-    return whole.select("key", F.col("value").cast("float").alias("value"))
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, text string, reading int")
 
 
 def log_perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """doc_id, log_perplexity for each word and spelling, that for each character.
+    """doc_id, log_perplexity for each word's class and spelling, that for each character.
 
-    Both are under models of the trusted texts, and null for a text without words or characters.
+    Both are under the model of the trusted texts, and null for a text without words or characters.
     """
-    three = checkpointed(word_counts(trusted))
-    known = three.select(F.col("w").alias("key")).distinct()
-    strange = checkpointed(vocabulary(docs).where("text != ''").join(known, "key", "left_anti").select(F.col("key").alias("doc_id"), "text"))
-    by_characters = character_model(docs.select("text").union(strange.select("text")), trusted)
-    spelt = by_characters(strange).join(strange, "doc_id").select(F.col("doc_id").alias("key"), (-F.col("log_perplexity") * F.length("text")).alias("log_p"))
-    means = word_keys(docs).join(word_values(three, spelt), "key").groupBy("doc_id").agg((-F.sum(F.col("share") * F.col("value"))).alias("log_perplexity"))
-    return by_characters(docs).withColumnRenamed("log_perplexity", "spelling").join(means, "doc_id", "left").select("doc_id", "log_perplexity", "spelling")
+    read = readings(docs)
+    model = character_model(read, readings(trusted))
+    both = model(read.select((F.col("doc_id") * 2 + F.col("reading")).alias("doc_id"), "text"))
+    value = lambda reading: F.max(F.when(F.pmod("doc_id", F.lit(2)) == reading, F.col("log_perplexity")))
+    return both.groupBy(F.floor(F.col("doc_id") / 2).alias("doc_id")).agg(value(1).alias("log_perplexity"), value(0).alias("spelling"))
 
 
 def judged_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
