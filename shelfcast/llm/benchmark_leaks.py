@@ -3,7 +3,8 @@
 A short item has next to no Jaccard similarity with a long document. Items are therefore dealt
 into classes of doubling size, and documents are searched in overlapping windows of each class's
 size. A window that shares a minimum with an item makes the document a candidate, and the exact
-share of the item's shingles that the whole document holds decides.
+share of the item's shingles that the whole document holds decides. Items of a few shingles could
+miss every window's minima; they are found by any of their shingles instead.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ from shelfcast.llm.near_text import minima
 from shelfcast.llm.shingles import WORDS_PER_SHINGLE, shingle_hashes, word_hashes
 
 LEAST_CONTAINMENT = 0.8
-#: A window shares a fifth of its shingles or more with an item that it holds at the least
-#: containment, so all minima differ with a probability below 0.8**64.
+#: A window of 2 * SMALLEST_WINDOW shingles or more shares a fifth of them with an item of at least
+#: FEW shingles that it holds, so all minima differ with a probability below 0.8**64.
 MINIMA = 64
 SMALLEST_WINDOW = 16
-#: Item shingles searched in one pass over the documents.
-PASS_SHINGLES = 1_000_000
+FEW = 8
+#: Item shingles, and items, searched in one pass over the documents: at most 100 MB of minima.
+PASS_SHINGLES, PASS_ITEMS = 1_000_000, 100_000
 
 _rng = np.random.default_rng(104729)
 _FACTORS = _rng.integers(1, 2**32, MINIMA, np.uint32) | np.uint32(1)
@@ -40,10 +42,16 @@ class ItemIndex:
         self.ids = [i for i, _ in items]
         self.sets = [np.frombuffer(s, np.uint64) for _, s in items]
         sizes = np.array([len(s) for s in self.sets])
+        few = np.flatnonzero(sizes < FEW)
+        keys = np.concatenate([self.sets[i] for i in few] or [np.zeros(0, np.uint64)])
+        order = np.argsort(keys)
+        self.few = keys[order], np.repeat(few, sizes[few])[order]
+        self.few_known = np.zeros(_FILTER, bool)
+        self.few_known[keys % np.uint64(_FILTER)] = True
         classes = np.maximum(SMALLEST_WINDOW, 2 ** np.ceil(np.log2(sizes)).astype(np.int64))
         self.classes = []
-        for size in np.unique(classes):
-            own = np.flatnonzero(classes == size)
+        for size in np.unique(classes[sizes >= FEW]):
+            own = np.flatnonzero((classes == size) & (sizes >= FEW))
             low = np.stack([minima(self.sets[i], _FACTORS[:, None], _TERMS[:, None]) for i in own])
             keys = low.astype(np.uint64) * np.uint64(MINIMA) + np.arange(MINIMA, dtype=np.uint64)
             order = np.argsort(keys, axis=None)
@@ -52,8 +60,13 @@ class ItemIndex:
             self.classes.append((int(size), known, keys.ravel()[order], np.repeat(own, MINIMA)[order]))
 
     def candidates(self, shingles: np.ndarray) -> set[int]:
-        """Positions of items that share a minimum with some window of a text's shingles."""
+        """Positions of items that share a minimum with some window of a text's shingles.
+
+        Items of few shingles are candidates if the text holds any of them.
+        """
         found: set[int] = set()
+        seen = np.unique(shingles[self.few_known[shingles & np.uint64(_FILTER - 1)]])
+        found.update(_owners(seen, *self.few))
         size, blocks = SMALLEST_WINDOW, _block_minima(shingles)
         for wanted, known, keys, owners in self.classes:
             while size < wanted:
@@ -64,12 +77,16 @@ class ItemIndex:
             at, which = np.nonzero(known[windows & np.uint32(_FILTER - 1)])
             if len(at):
                 seen = np.unique(windows[at, which].astype(np.uint64) * np.uint64(MINIMA) + which.astype(np.uint64))
-                first, last = np.searchsorted(keys, seen), np.searchsorted(keys, seen, "right")
-                for lo, hi in zip(first[last > first], last[last > first]):
-                    found.update(owners[lo:hi].tolist())
+                found.update(_owners(seen, keys, owners))
         return found
 
 
+def _owners(seen: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> list[int]:
+    """Owners of the sorted keys that were seen."""
+    first, last = np.searchsorted(keys, seen), np.searchsorted(keys, seen, "right")
+    return [i for lo, hi in zip(first[last > first], last[last > first]) for i in owners[lo:hi].tolist()]
+
+
 def _block_minima(shingles: np.ndarray) -> np.ndarray:
     """The minima of each block of SMALLEST_WINDOW shingles in a row."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -96,7 +113,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, least: float = LEAST_CONTAIN
     Items are searched in passes of bounded size, each over all documents.
     """
     sets = checkpointed(items.select("item_id", "text").mapInArrow(_shingle_sets, "item_id long, n long, shingles binary").where("n > 0"))
-    passes = -(-(sets.agg(F.sum("n")).first()[0] or 0) // PASS_SHINGLES)
+    n_shingles, n_items = sets.agg(F.sum("n"), F.count("*")).first()
+    passes = max(-(-(n_shingles or 0) // PASS_SHINGLES), -(-n_items // PASS_ITEMS))
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, containment double")
     for turn in range(passes):
         some = sets.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(passes)) == turn).select("item_id", "shingles").collect()

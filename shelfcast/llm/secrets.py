@@ -58,11 +58,17 @@ def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
     return (data[at], start, start + length) if start + length <= len(data) else None
 
 
+#: How the object identifiers of password-based ciphers begin (PKCS #5 and PKCS #12), with their tag;
+#: their lengths are 9 and 10 bytes.
+_PASSWORD_CIPHERS = tuple(bytes.fromhex(c) for c in ("06092a864886f70d0105", "060a2a864886f70d010c01"))
+
+
 def is_private_key(data: bytes) -> bool:
     """DER private keys and OpenSSH keys, by their nested lengths.
 
     A DER key is a sequence that fills the data and opens with a small version number, followed by
-    elements whose lengths add up to the sequence.
+    elements whose lengths add up to the sequence. An encrypted key has the name of a password-based
+    cipher there, and then its encrypted bytes.
     """
     if data.startswith(b"openssh-key-v1\0"):
         size = int.from_bytes(data[15:19], "big")
@@ -77,6 +83,8 @@ def is_private_key(data: bytes) -> bool:
             return False
         parts.append(part)
         at = part[2]
+    if [tag for tag, *_ in parts] == [0x30, 0x04]:
+        return data.startswith(_PASSWORD_CIPHERS, parts[0][1])
     return len(parts) >= 3 and parts[0][0] == 2 and parts[0][2] - parts[0][1] == 1 and data[parts[0][1]] <= 3
 
 

@@ -42,8 +42,8 @@ class WordIds(dict):
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -64,7 +64,7 @@ class WordIds(dict):
         return found
 
     def of(self, text: str) -> bytes:
-        if _CONTROL.search(text):
+        if _CONTROL.search(text) or any(token in text for token in self.special):
             return self.whole(text)
         if len(self) > REMEMBERED_WORDS:
             self.clear()

@@ -184,17 +184,20 @@ class Network:
 
 
 def trained_network(docs: DataFrame, labels: DataFrame) -> Network | None:
-    """Learn from a bounded sample of labelled documents; None if a label has no usable text.
+    """Learn from a bounded sample of labelled documents; None if nothing is labelled.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1). For each label,
-    SAMPLE_LABELS documents are chosen by a hash; those of up to SAMPLE_BYTES are learnt from.
+    SAMPLE_LABELS documents of up to SAMPLE_BYTES are chosen by a hash. Stops if a label has none.
     """
-    chosen = [labels.where(F.col("toxic") == k).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_LABELS) for k in (0, 1)]
     usable = docs.where(F.octet_length("text").between(1, SAMPLE_BYTES)).select("doc_id", "text")
+    known = labels.where("toxic in (0, 1)").join(usable.select("doc_id"), "doc_id")
+    chosen = [known.where(F.col("toxic") == k).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_LABELS) for k in (0, 1)]
     sample = usable.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").toPandas().sort_values("doc_id")
     kinds = [sample["text"][sample["toxic"] == k] for k in (0, 1)]
     if not all(map(len, kinds)):
-        return None
+        if labels.where("toxic in (0, 1)").isEmpty():
+            return None
+        raise ValueError(f"labels 0 and 1 both need documents of 1 to {SAMPLE_BYTES} bytes to learn from")
     rng, network = np.random.default_rng(11), Network()
     toxic = np.arange(BATCH_TEXTS) % 3 == 0
     for _ in range(BATCHES):
