@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,8 @@ GROUP_BYTES = 8 << 20
 _WORD = re.compile(r"[^\W_]+|[^\w\s]+|_+")
 SHORT, CLASSES, FIRST_CLASS = 3, 32, 0xE000
 REMEMBERED_WORDS = 400_000
+#: Bits of the filter that picks trusted documents before they are joined: 8 MB.
+FILTER_BITS = 1 << 26
 #: The share of trusted text of one language and length that stays below each of the two limits.
 LIMIT_QUANTILE = 0.995
 #: Lengths in characters at which limits change: the shorter texts are, the further they scatter.
@@ -42,6 +44,28 @@ LENGTHS = (100, 400)
 ENOUGH, LEAST, DEVIATIONS = 200, 20, 3.6
 
 
+class _Classes(dict):
+    """The character that stands for each word's class, worked out once."""
+
+    def __missing__(self, word: str) -> str:
+        ending = word if len(word) <= SHORT else "-" + word[-2:]
+        self[word] = chr(FIRST_CLASS + zlib.crc32(ending.lower().encode("utf-8", "surrogatepass")) % CLASSES)
+        return self[word]
+
+    def of(self, text: str) -> str:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return "".join(map(self.__getitem__, _WORD.findall(text)))
+
+
+_classes = _Classes()
+
+
+def readings(texts: list[str | None]) -> tuple[list[str | None], list[str | None]]:
+    """The texts as they are, and as their words' classes."""
+    return texts, [t and _classes.of(t) for t in texts]
+
+
 def text_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """All runs of a list of texts, one for each character, and where each text's runs begin."""
     units = np.frombuffer("".join(_PAD + (t or "") for t in texts).encode("utf-16-le", "surrogatepass"), np.uint16).astype(np.uint64)
@@ -72,13 +96,13 @@ def _slices(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, list[str
 
 
 def run_counts(docs: DataFrame) -> DataFrame:
-    """How often each run occurs in the texts: run and n."""
+    """How often each run occurs in both readings of the texts: run and n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pd.Series] = []
         for batch in batches:
             for _, texts in _slices(batch, 0):
-                codes, runs = pd.factorize(text_runs(texts)[0])
+                codes, runs = pd.factorize(np.concatenate([text_runs(r)[0] for r in readings(texts)]))
                 held.append(pd.Series(np.bincount(codes, minlength=len(runs)), runs))
                 if len(held) == 32:
                     held = [pd.concat(held).groupby(level=0, sort=False).sum()]
@@ -138,22 +162,28 @@ def run_probabilities(seen: DataFrame, trusted: DataFrame) -> DataFrame:
     return p.select("run", F.log("p").cast("float").alias("log_p"))
 
 
-def _mean_log(texts: list[str | None], runs: np.ndarray, logs: np.ndarray) -> list[float | None]:
-    """Mean log probability of each text's characters; ``runs`` is sorted and has all of them."""
-    found, starts = text_runs(texts)
-    codes, own = pd.factorize(found)
-    sums = np.append(0, np.cumsum(logs[np.searchsorted(runs, own)].astype(float)[codes]))
-    return [(sums[b] - sums[a]) / (b - a) if b > a else None for a, b in zip(starts[:-1], starts[1:])]
+def _perplexities(texts: list[str | None], runs: np.ndarray, logs: np.ndarray) -> list[pa.Array]:
+    """Log perplexity of each text's words and of its characters; ``runs`` is sorted and has all runs."""
+    found = []
+    for reading in reversed(readings(texts)):
+        own, starts = text_runs(reading)
+        codes, different = pd.factorize(own)
+        sums = np.append(0, np.cumsum(logs[np.searchsorted(runs, different)].astype(float)[codes]))
+        found.append(pa.array([(sums[a] - sums[b]) / (b - a) if b > a else None for a, b in zip(starts[:-1], starts[1:])], pa.float64()))
+    return found
 
 
-def character_model(texts: DataFrame, trusted: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that gives doc_id and log_perplexity for each character of any of the texts.
+def log_perplexities(docs: DataFrame, seen: DataFrame, trusted: DataFrame) -> DataFrame:
+    """doc_id, log_perplexity for each word's class and spelling, that for each character.
 
-    A null or empty text has a null log_perplexity.
+    ``seen`` has all runs of the documents. Both values are under the model of the trusted texts,
+    and null for a text without words or characters.
     """
-    table = checkpointed(run_probabilities(checkpointed(run_counts(texts).select("run")), run_counts(trusted)))
-    scored = _scored_with if table.count() <= BROADCAST_RUNS else _scored_in_groups
-    return lambda docs: scored(docs, table)
+    table = checkpointed(run_probabilities(seen, run_counts(trusted)))
+    return (_scored_with if table.count() <= BROADCAST_RUNS else _scored_in_groups)(docs, table)
+
+
+_SCORES = "doc_id long, log_perplexity double, spelling double"
 
 
 def _scored_with(docs: DataFrame, table: DataFrame) -> DataFrame:
@@ -161,13 +191,11 @@ def _scored_with(docs: DataFrame, table: DataFrame) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast((known["run"].to_numpy(), known["log_p"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, logs = model.value
         for batch in batches:
             for first, texts in _slices(batch, 1):
-                means = [None if m is None else -m for m in _mean_log(texts, runs, logs)]
-                yield pa.record_batch([batch.column(0).slice(first, len(texts)), pa.array(means, pa.float64())], ["doc_id", "log_perplexity"])
+                yield pa.record_batch([batch.column(0).slice(first, len(texts)), *_perplexities(texts, *model.value)], ["doc_id", "log_perplexity", "spelling"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, log_perplexity double")
+    return docs.select("doc_id", "text").mapInArrow(score, _SCORES)
 
 
 def _scored_in_groups(docs: DataFrame, table: DataFrame) -> DataFrame:
@@ -176,57 +204,35 @@ def _scored_in_groups(docs: DataFrame, table: DataFrame) -> DataFrame:
     groups = F.pmod(F.xxhash64("doc_id"), F.lit(size // GROUP_BYTES + 1)).alias("part")
     parts = docs.select(groups, "doc_id", "text")
 
-    def held(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"part": rows["part"].iloc[0], "run": pd.unique(text_runs(list(rows["text"]))[0])})
+    def held(rows: pa.Table) -> pa.Table:
+        runs = pd.unique(np.concatenate([text_runs(r)[0] for r in readings(rows["text"].to_pylist())]))
+        return pa.table({"part": pa.repeat(rows["part"][0], len(runs)), "run": runs})
 
-    def score(rows: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        own = own.sort_values("run")
-        means = _mean_log(list(rows["text"]), own["run"].to_numpy(), own["log_p"].to_numpy())
-        return pd.DataFrame({"doc_id": rows["doc_id"], "log_perplexity": pd.Series([None if m is None else -m for m in means], rows.index, float)})
+    def score(rows: pa.Table, own: pa.Table) -> pa.Table:
+        own = own.sort_by("run")
+        return pa.table([rows["doc_id"], *_perplexities(rows["text"].to_pylist(), own["run"].to_numpy(), own["log_p"].to_numpy())], ["doc_id", "log_perplexity", "spelling"])
 
-    own = parts.groupBy("part").applyInPandas(held, "part long, run long").join(table, "run")
-    return parts.groupBy("part").cogroup(own.groupBy("part")).applyInPandas(score, "doc_id long, log_perplexity double").select(
-        "doc_id", F.nanvl("log_perplexity", F.lit(None)).alias("log_perplexity")
-    )
+    own = parts.groupBy("part").applyInArrow(held, "part long, run long").join(table, "run")
+    return parts.groupBy("part").cogroup(own.groupBy("part")).applyInArrow(score, _SCORES)
 
 
-class _Classes(dict):
-    """The character that stands for each word's class, worked out once."""
+def listed(ids: DataFrame) -> Column:
+    """True for every doc_id of a list and for few others, by a filter whose size never grows.
 
-    def __missing__(self, word: str) -> str:
-        ending = word if len(word) <= SHORT else "-" + word[-2:]
-        self[word] = chr(FIRST_CLASS + zlib.crc32(ending.lower().encode("utf-8", "surrogatepass")) % CLASSES)
-        return self[word]
-
-    def of(self, text: str) -> str:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        return "".join(map(self.__getitem__, _WORD.findall(text)))
-
-
-def readings(docs: DataFrame) -> DataFrame:
-    """Each text as it is, with reading 0, and as its words' classes, with reading 1."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = _Classes()
-        for batch in batches:
-            words = pa.array((None if t is None else classes.of(t) for t in batch.column(1).to_pylist()), pa.string())
-            for reading, texts in enumerate((batch.column(1), words)):
-                yield pa.record_batch([batch.column(0), texts, pa.repeat(pa.scalar(reading, pa.int32()), len(batch))], ["doc_id", "text", "reading"])
-
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, text string, reading int")
+    Rows that can't be in the list then need no shuffle to be told apart from those that are.
+    """
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bits = ids.select(F.shiftright(at, 6).alias("word"), F.expr(f"shiftleft(1L, int(pmod(xxhash64(doc_id), {FILTER_BITS}L) & 63))").alias("bit"))
+    found = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    words = np.zeros(FILTER_BITS // 64, np.int64)
+    words[found["word"].to_numpy()] = found["bits"].to_numpy()
+    known = ids.sparkSession.sparkContext.broadcast(words)
 
+    @F.pandas_udf("boolean")
+    def possible(at: pd.Series) -> pd.Series:
+        return pd.Series((known.value[at.to_numpy() >> 6] >> (at.to_numpy() & 63) & 1).astype(bool))
 
-def log_perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """doc_id, log_perplexity for each word's class and spelling, that for each character.
-
-    Both are under the model of the trusted texts, and null for a text without words or characters.
-    """
-    read = readings(docs)
-    model = character_model(read, readings(trusted))
-    both = model(read.select((F.col("doc_id") * 2 + F.col("reading")).alias("doc_id"), "text"))
-    value = lambda reading: F.max(F.when(F.pmod("doc_id", F.lit(2)) == reading, F.col("log_perplexity")))
-    return both.groupBy(F.floor(F.col("doc_id") / 2).alias("doc_id")).agg(value(1).alias("log_perplexity"), value(0).alias("spelling"))
+    return possible(at)
 
 
 def judged_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
@@ -240,9 +246,10 @@ def judged_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """
     trusted_ids = trusted_ids.select("doc_id").distinct()
     # Labels grow with the documents, so this join deals out both sides at every size.
-    trusted = docs.join(trusted_ids.hint("merge"), "doc_id", "left_semi")
+    trusted = docs.select("doc_id", "text").where(listed(trusted_ids)).join(trusted_ids.hint("merge"), "doc_id", "left_semi")
+    seen = checkpointed(run_counts(docs).select("run"))
     second = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
-    perplexities = log_perplexities(docs.where(~second), trusted.where(second)).unionByName(log_perplexities(docs.where(second), trusted.where(~second)))
+    perplexities = log_perplexities(docs.where(~second), seen, trusted.where(second)).unionByName(log_perplexities(docs.where(second), seen, trusted.where(~second)))
     size = sum((F.length("text") >= n).cast("int") for n in LENGTHS).alias("size")
     scored = checkpointed(docs.select("doc_id", "lang", F.coalesce("lang", F.lit("")).alias("group"), size).join(perplexities, "doc_id"))
     sample = scored.join(trusted_ids, "doc_id", "left_semi")
