@@ -44,18 +44,22 @@ LENGTHS = (100, 400)
 ENOUGH, LEAST, DEVIATIONS = 200, 20, 3.6
 
 
+def _class(word: str) -> str:
+    ending = word if len(word) <= SHORT else "-" + word[-2:]
+    return chr(FIRST_CLASS + zlib.crc32(ending.lower().encode("utf-8", "surrogatepass")) % CLASSES)
+
+
 class _Classes(dict):
-    """The character that stands for each word's class, worked out once."""
+    """The characters that stand for the words and marks between two spaces, worked out once."""
 
-    def __missing__(self, word: str) -> str:
-        ending = word if len(word) <= SHORT else "-" + word[-2:]
-        self[word] = chr(FIRST_CLASS + zlib.crc32(ending.lower().encode("utf-8", "surrogatepass")) % CLASSES)
-        return self[word]
+    def __missing__(self, piece: str) -> str:
+        self[piece] = "".join(map(_class, _WORD.findall(piece)))
+        return self[piece]
 
     def of(self, text: str) -> str:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        return "".join(map(self.__getitem__, _WORD.findall(text)))
+        return "".join(map(self.__getitem__, text.split()))
 
 
 _classes = _Classes()
