@@ -30,3 +30,10 @@ def _checkpoint_dir(spark: SparkSession) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """A new folder name below the checkpoint folder, for tables that one run writes."""
     return f"{_checkpoint_dir(spark)}/tables-{uuid.uuid4()}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute a frame once and read it back from a table, of which later steps read single columns."""
+    folder = shared_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -1,11 +1,12 @@
 """Main text of web pages.
 
-Markup decides where it is plain: regions marked as menus, footers, adverts and the like go, and a
-page that marks its article consists of that article. On other pages, the repeated frame is found
-by nearest-URL differencing: pages are sorted by URL path within each host, each page's lines are
-aligned with those of its nearest neighbour by longest common subsequence, and shared lines go.
-Copies of an article would delete each other: lines inside a marked article stay even if a neighbour
-has them, and other pages are compared with the nearest page that isn't a copy of them.
+Markup decides where it is plain: menus, footers, adverts and the like go, and a page that marks its
+article consists of that article. What markup leaves in doubt is decided by nearest-URL differencing:
+pages are sorted by URL path within each host, each page's lines are aligned with those of its
+nearest neighbour by longest common subsequence, and shared lines go. In doubt are all lines of a
+page that doesn't mark its article, and regions whose class only mentions a frame, as "has-sidebar"
+or "social-history" do. Pages are compared with the nearest page that isn't a copy, as copies of an
+article would delete each other.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
+from shelfcast.llm.frames import stored
 from shelfcast.operators.rankings import global_rank
 
 #: Two pages are copies if they share this much of the shorter one's text and of the longer one's.
@@ -40,29 +42,53 @@ _BLOCKS = frozenset(
     "tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements that frame a page, and words in class, id or role that mark other elements as such.
+#: Elements that frame a page.
 _FRAME = frozenset("nav footer aside form head menu dialog iframe button".split())
-_FRAME_WORDS = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav\w*|breadcrumbs?"""
-    r"""|cookies?|consent|notices?|newsletter|subscribe|popup|modal|comments?|share|social|related|complementary|contentinfo)(?![a-z])""",
+_FRAME_WORD = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav\w*|breadcrumbs?|cookies?|consent|notices?|newsletter"
+    r"|subscribe|popup|modal|comments?|share|social|related|complementary|contentinfo)"
+)
+#: A class, id or role that names a frame: such a word, or one with a place before or a part after it.
+_FRAME_NAME = re.compile(
+    r"(?:(?:site|page|main|top|bottom|left|right|post|article|cookie|reader|user)[-_])?"
+    + _FRAME_WORD
+    + r"(?:[-_](?:area|banner|bar|block|box|buttons|container|links|list|posts|section|slot|thread|widget|wrapper))?",
     re.I,
 )
+_FRAME_MENTION = re.compile(rf"(?<![a-z]){_FRAME_WORD}(?![a-z])", re.I)
+_COMMENTS = re.compile(r"(?<![a-z])comments?(?![a-z])", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _ARTICLE = ("article", "main")
 
 
-def page_lines(page: str) -> tuple[bool, list[str]]:
-    """Whether a page marks its article, and the lines of text outside its marked frame."""
-    marked: list[str] = []
-    other: list[str] = []
+def frame_name(attributes: str) -> str | None:
+    """The class, id or role that names a frame; empty if one only mentions a frame, None if none does."""
+    if not _FRAME_MENTION.search(attributes):
+        return None
+    names = [name for found in _NAMES.findall(attributes) for name in "".join(found).split()]
+    named = next((name for name in names if _FRAME_NAME.fullmatch(name)), None)
+    return named or ("" if any(map(_FRAME_MENTION.search, names)) else None)
+
+
+def page_lines(page: str) -> tuple[list[str], list[bool]]:
+    """The lines of text outside a page's marked frame, and which of them surely are the article's.
+
+    An article and the elements around it are never a frame, save for readers' comments, which may
+    be marked as articles too, and for what an article itself holds in a frame.
+    """
+    marked: list[tuple[str, bool]] = []
+    other: list[tuple[str, bool]] = []
     run: list[str] = []
-    inside = 0
-    frame, depth, at = "", 0, 0
+    inside = dict.fromkeys(_ARTICLE, 0)
+    frame, depth, at, comments = "", 0, 0, False
+    doubt, doubt_depth = "", 0
 
     def close_line() -> None:
         line = " ".join("".join(run).split())
         run.clear()
         if line:
-            (marked if inside else other).append(line)
+            within = any(inside.values())
+            (marked if within else other).append((line, within and not doubt))
 
     for m in _MARKUP.finditer(page):
         if not frame and m.start() > at:
@@ -74,8 +100,8 @@ def page_lines(page: str) -> tuple[bool, list[str]]:
         if not tag or tag in _VOID and tag != "hr":
             continue
         ends = bool(m["end"])
-        if frame and tag in _ARTICLE and not ends and frame not in _ARTICLE:
-            frame = ""  # the frame was never closed
+        if frame and tag in _ARTICLE and not ends and not comments and not inside["article"]:
+            frame = ""  # it was never closed, or surrounds the article
         if frame:
             if frame == "p" and tag in _BLOCKS and not (ends and tag == "p"):
                 frame = ""  # a block ends an open paragraph
@@ -87,18 +113,30 @@ def page_lines(page: str) -> tuple[bool, list[str]]:
                 continue
         if tag in _BLOCKS:
             close_line()
-        if not ends and (tag in _FRAME or tag == "header" and not inside or tag not in ("html", "body") and _FRAME_WORDS.search(m["rest"])):
+        name = None if ends or tag in ("html", "body") else frame_name(m["rest"])
+        comments = bool(name and _COMMENTS.search(name))
+        if tag in _ARTICLE:
+            if comments and (marked or any(inside.values())):
+                frame, depth = tag, 1
+            else:
+                inside[tag] = max(0, inside[tag] + (-1 if ends else 1))
+                doubt = doubt if ends else ""
+        elif not ends and (name or tag in _FRAME or tag == "header" and not any(inside.values())):
             frame, depth = tag, 1
-        elif tag in _ARTICLE:
-            inside = max(0, inside + (-1 if ends else 1))
+        elif tag == doubt:
+            doubt_depth += -1 if ends else 1
+            doubt = doubt if doubt_depth else ""
+        elif name == "" and not doubt:
+            doubt, doubt_depth = tag, 1
     if not frame:
         run.append(html.unescape(page[at:]))
     close_line()
-    return (True, marked) if marked else (False, other)
+    found = marked or other
+    return [line for line, _ in found], [sure for _, sure in found]
 
 
-def unshared_lines(lines: list[str], others: list[str]) -> list[str]:
-    """Lines that are not in the longest common subsequence with another page's lines."""
+def shared_lines(lines: list[str], others: list[str]) -> set[int]:
+    """Places of the lines in the longest common subsequence with another page's lines."""
     places = defaultdict(list)
     for j, line in enumerate(others):
         places[line].append(j)
@@ -117,26 +155,34 @@ def unshared_lines(lines: list[str], others: list[str]) -> list[str]:
     while link:
         shared.add(link[0])
         link = link[1]
-    return [line for i, line in enumerate(lines) if i not in shared]
+    return shared
 
 
 def are_copies(lines: list[str], others: list[str]) -> bool:
     """Whether two pages hold the same article, perhaps in another frame."""
     sizes = [sum(map(len, x)) for x in (lines, others)]
-    shared = sizes[0] - sum(map(len, unshared_lines(lines, others)))
+    shared = sum(len(lines[i]) for i in shared_lines(lines, others))
     return shared >= COPIED_OF_SHORTER * min(sizes) and shared >= COPIED_OF_LONGER * max(sizes)
 
 
+def own_lines(lines: list[str], sure: list[bool], others: list[str] | None) -> list[str]:
+    """A page's lines without those in doubt that its neighbour shares; a copy's lines all stay."""
+    if not others or are_copies(lines, others):
+        return lines
+    shared = shared_lines(lines, others)
+    return [line for i, line in enumerate(lines) if sure[i] or i not in shared]
+
+
 def _lines(pages: DataFrame) -> DataFrame:
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [page_lines(page.as_py() or "") for page in batch.column(2)]
             yield pa.record_batch(
-                [batch.column(0), batch.column(1), pa.array([m for m, _ in found], pa.bool_()), pa.array([x for _, x in found], pa.list_(pa.string()))],
-                ["page_id", "url", "marked", "lines"],
+                [batch.column(0), batch.column(1), pa.array([x for x, _ in found], pa.list_(pa.string())), pa.array([x for _, x in found], pa.list_(pa.bool_()))],
+                ["page_id", "url", "lines", "sure"],
             )
 
-    return pages.select("page_id", "url", "html").mapInArrow(lines, "page_id long, url string, marked boolean, lines array<string>")
+    return pages.select("page_id", "url", "html").mapInArrow(lines, "page_id long, url string, lines array<string>, sure array<boolean>")
 
 
 def _copied_neighbours(ranked: DataFrame, pages: DataFrame) -> DataFrame:
@@ -181,19 +227,20 @@ def main_text(pages: DataFrame) -> DataFrame:
     Needs page_id (unique), url and html; ignores other columns. A null or empty page has an empty
     text. A page without a readable URL is compared with others of that kind.
     """
-    lines = _lines(pages)
-    framed = lines.where("not marked")
-    nearest = _nearest(framed.where(F.size("lines") > 0).withColumn("url", F.coalesce("url", F.lit(""))))
+    lines = stored(_lines(pages))
+    in_doubt = F.array_contains("sure", False)
+    framed = lines.where(in_doubt)
+    nearest = _nearest(framed.withColumn("url", F.coalesce("url", F.lit(""))))
     paired = framed.join(nearest, "page_id", "left").join(framed.select(F.col("page_id").alias("other"), F.col("lines").alias("other_lines")), "other", "left")
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [a if are_copies(a, b or []) else unshared_lines(a, b or []) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            kept = [own_lines(*page) for page in zip(*(c.to_pylist() for c in batch.columns[2:]))]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(kept, pa.list_(pa.string()))], ["page_id", "url", "lines"])
 
-    unmarked = paired.select("page_id", "url", "lines", "other_lines").mapInArrow(own, "page_id long, url string, lines array<string>")
+    compared = paired.select("page_id", "url", "lines", "sure", "other_lines").mapInArrow(own, "page_id long, url string, lines array<string>")
     text = F.array_join("lines", "\n")
-    return lines.where("marked").select("page_id", "url", "lines").unionByName(unmarked).select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+    return lines.where(~in_doubt).select("page_id", "url", "lines").unionByName(compared).select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
 
 
 def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,8 +28,38 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
 def test_page_text_by_markup():
     page = """<head><title>T</title></head><header>Top</header><nav><a>Menu</a></nav><article><h1>A &amp; B</h1>
     <p>one <b>tw</b>o<br>three<p>x &lt; y<div class="comments"><p>first!</div><form>mail</form></article><footer>end"""
-    assert page_text.page_lines(page) == (True, ["A & B", "one two three", "x < y"])
-    assert page_text.page_lines("<p>cut off &am") == (False, ["cut off &am"])
+    assert page_text.page_lines(page) == (["A & B", "one two three", "x < y"], [True] * 3)
+    assert page_text.page_lines("<p>cut off &am") == (["cut off &am"], [False])
+
+
+def test_article_and_elements_around_it_are_no_frame():
+    lines = lambda page: page_text.page_lines(page)[0]
+    assert lines('<article class="post category-social"><p>Hello world</p></article>') == ["Hello world"]
+    assert lines('<main class="with-sidebar"><p>Hello</p></main>') == ["Hello"]
+    assert lines('<div class="has-sidebar"><p>Hello</p></div>') == ["Hello"]
+    assert lines('<div class="sidebar"><p>Menu</p><article><p>Hello</p></article></div>') == ["Hello"]
+    assert lines('<form><main><p>Hello</p><div id="comments"><article>First!</article></div></main></form>') == ["Hello"]
+    assert lines('<article><p>Hello</p></article><article class="comment">First!</article>') == ["Hello"]
+    assert lines('<article><p>Hello</p><aside><article>More</article></aside><p>world</p></article>') == ["Hello", "world"]
+    history = '<article><p>Hello</p><section class="social-history"><div>Long ago</div></section><p>Now</p></article>'
+    assert page_text.page_lines(history) == (["Hello", "Long ago", "Now"], [True, False, True])
+
+
+def test_regions_in_doubt_go_if_the_nearest_page_shares_them(spark):
+    page = lambda story, region: f'<article><p>{story}</p><p>Said the mayor.</p><div class="social-box-2"><p>{region}</p></div></article>'
+    rows = [
+        (1, "http://h.example/a/1", page("First story of the day", "Follow us")),
+        (2, "http://h.example/a/2", page("Second story of the day", "Follow us")),
+        (3, "http://other.example/a", page("A third story", "How clubs began")),
+        (4, "http://other.example/b", page("A fourth story", "How clubs ended")),
+    ]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {
+        1: "First story of the day\nSaid the mayor.",
+        2: "Second story of the day\nSaid the mayor.",
+        3: "A third story\nSaid the mayor.\nHow clubs began",
+        4: "A fourth story\nSaid the mayor.\nHow clubs ended",
+    }
 
 
 def test_frames_without_markup_go_by_nearest_page(spark):
