@@ -90,7 +90,10 @@ NEEDS = {
     "reconcile_dates": ["_clean_sales", "_panel"],
     "daily_features_extended": ["_clean_sales", "_panel"],
     "safety_stock_levels": ["_clean_sales", "_panel"],
-    "risk_alert_hits": ["_clean_sales", "_panel", "_risk"],
+    "risk_alert_hits": ["_clean_sales", "_panel", "_risk", "_counts"],
+    "lost_sales_estimate": ["_clean_sales", "_panel", "_counts"],
+    "stock_count_audit": ["_clean_sales", "_counts", "_costs"],
+    "promotion_payoff": ["_clean_sales", "_costs"],
     "short_history_forecast": ["_clean_sales", "_panel"],
     "stream_stock_alerts": ["_log"],
 }

@@ -68,6 +68,29 @@ def test_stream_counts_a_row_sent_again_later_once(spark, tmp_path):
                       [("101", "2024-01-01", 7.0, 2), other_week]]
 
 
+def test_daily_stream_equals_nightly_merges(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        src = os.path.join(data_dir, folder)
+        want = [tuple(r) for r in upserts.daily_demand_upsert(spark, src).collect()]
+        for _ in ("first run", "restart"):
+            ok, msg = same_rows([tuple(r) for r in stream_jobs.stream_daily_demand(spark, src).collect()], want)
+            assert ok, f"{folder}: {msg}"
+
+
+def test_daily_stream_counts_a_row_spelt_differently_once(spark, tmp_path):
+    # Made-up deliveries: the second sends the first row again with key and date spelt otherwise, and a late one.
+    schema = "date string, sku_id string, units_sold string, unit_price string, revenue string, promotion string, loaded_at timestamp"
+    load, later = datetime.datetime(2024, 3, 1), datetime.datetime(2024, 9, 1)
+    deliveries = [[("2024-01-03", "101", "4", "2.0", "8.0", "0", load)],
+                  [("03-01-2024", " 101.0", "4", "2.0", "8.0", "0", load), ("2024-01-03", "101", "1", "2.0", "2.0", "0", later)]]
+    found = []
+    for rows in deliveries:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "sales_daily.parquet"))
+        found.append([tuple(r) for r in stream_jobs.stream_daily_demand(spark, str(tmp_path)).collect()])
+    day = datetime.date(2024, 1, 3)
+    assert found == [[("101", day, 4.0, 8.0, 1, load)], [("101", day, 5.0, 10.0, 2, later)]]
+
+
 def test_forecast_history_append_once(spark, data_dir):
     src = os.path.join(data_dir, "odd")
     a = log_jobs.forecast_history_append(spark, src).count()
