@@ -1,9 +1,10 @@
 """Near-duplicate documents by MinHash: universal hash minima, banding and exact verification.
 
 Documents with equal shingle sets form one class, of which the smallest doc_id stands for all.
-Classes that agree in all minima of some band share a bucket. Within a bucket, every pair is
-compared on full shingle sets, in blocks of bounded size, and a block returns only the links that
-hold its groups together. Connected components of these links are the groups of near copies.
+Classes that agree in all minima of some band share a bucket. Within a bucket, signatures of all
+minima are compared first; classes that resemble another one are then compared on full shingle sets.
+Both work in blocks of bounded size, and a block returns only the links that hold its groups
+together. Connected components of these links are the groups of near copies.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.blocks import LINKS, blocks_to_compare, group_links, per_block
-from shelfcast.llm.components import connected_components
+from shelfcast.llm.blocks import LINKS, group_links, linked_groups, per_block
 from shelfcast.llm.frames import checkpointed
 from shelfcast.llm.shingles import mix, shingle_hashes, word_hashes
 
@@ -24,6 +24,9 @@ from shelfcast.llm.shingles import mix, shingle_hashes, word_hashes
 #: which misses about one such pair in 80,000.
 BANDS, MINIMA_PER_BAND = 24, 6
 SIMILAR_PERCENT = 85
+#: Signatures may agree in this many percent fewer minima than the sets must share. They do so by
+#: chance for fewer than one similar pair in a billion.
+SIGNATURE_MARGIN = 20
 #: Most shingles and classes in one block of a large bucket.
 BLOCK_SHINGLES, BLOCK_CLASSES = 300_000, 800
 
@@ -42,35 +45,54 @@ def minima(shingles: np.ndarray, factors: np.ndarray = _FACTORS, terms: np.ndarr
     return low
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
+def band_keys(signature: np.ndarray) -> np.ndarray:
     """One key for each band of minima."""
-    return mix(minima(shingles).reshape(BANDS, MINIMA_PER_BAND).astype(np.uint64) @ _BAND_FACTORS)
+    return mix(signature.reshape(BANDS, MINIMA_PER_BAND).astype(np.uint64) @ _BAND_FACTORS)
+
+
+def resembling(signatures: np.ndarray, percent: int) -> np.ndarray:
+    """Which signatures agree with some other one in at least ``percent`` of their minima."""
+    found = np.zeros(len(signatures), bool)
+    rows = max(1, (4 << 20) // signatures.size)
+    for at in range(0, len(signatures), rows):
+        agree = (signatures[at : at + rows, None] == signatures).sum(axis=2)
+        agree[np.arange(len(agree)), np.arange(at, at + len(agree))] = 0
+        found[at : at + rows] = (100 * agree >= percent * signatures.shape[1]).any(axis=1)
+    return found
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per document: set size, a 128-bit digest of the shingle set and the band keys."""
+    """Per document: set size, a 128-bit digest of the shingle set, the band keys and a byte of each minimum."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, at = word_hashes(batch.column(1))
-            sizes, digests, keys = [], [], []
+            sizes, digests, keys, signatures = [], [], [], []
             for lo, hi in zip(at[:-1], at[1:]):
                 shingles = np.unique(shingle_hashes(words[lo:hi]))
                 sizes.append(len(shingles))
                 digests.append((shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(hi > lo)).sum(dtype=np.uint64)))
-                keys.append(band_keys(shingles).view(np.int64) if len(shingles) else None)
+                low = minima(shingles)
+                keys.append(band_keys(low).view(np.int64) if len(shingles) else None)
+                signatures.append(low.astype(np.uint8).tobytes())
             digests = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.record_batch(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]), pa.array(keys, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "signature"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary")
 
 
-def _blocks(classes: DataFrame) -> DataFrame:
-    bands = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("weight"), F.posexplode("bands").alias("band", "key"))
-    return blocks_to_compare(bands.select("id", "weight", F.xxhash64("band", "key").alias("bucket")), BLOCK_CLASSES, BLOCK_SHINGLES)
+def _resembling_members(classes: DataFrame, where: DataFrame, percent: int) -> DataFrame:
+    """The blocks of each class in which some other signature resembles its own."""
+
+    def likely(ids: np.ndarray, blocks: np.ndarray, signatures: list[bytes]) -> pa.RecordBatch:
+        found = resembling(np.frombuffer(b"".join(signatures), np.uint8).reshape(len(ids), -1), percent)
+        return pa.record_batch({"id": pa.array(ids[found]), "block": pa.array(blocks[found])})
+
+    signed = classes.select(F.col("doc_id").alias("id"), F.col("signature").alias("payload")).join(where, "id").select("id", "payload", F.explode("blocks").alias("block"))
+    return per_block(signed, likely, "id long, block long", with_block=True).groupBy("id").agg(F.collect_list("block").alias("blocks"))
 
 
 def _block_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,15 +140,19 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     """
     found = checkpointed(sketches(docs))
     classes = checkpointed(
-        found.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+        found.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
     )
 
-    def links(ids: np.ndarray, sets: list[bytes]) -> pa.RecordBatch:
+    def similar(ids: np.ndarray, sets: list[bytes]) -> pa.RecordBatch:
         return group_links(ids, similar_sets([np.frombuffer(s, np.uint64) for s in sets], percent))
 
-    compared = docs.select("doc_id", "text").join(_blocks(classes).withColumnRenamed("id", "doc_id"), "doc_id")
-    sets = compared.mapInArrow(_block_sets, "block long, id long, payload binary")
-    groups = connected_components(per_block(sets, links, LINKS))
+    def links(where: DataFrame) -> DataFrame:
+        likely = _resembling_members(classes, where, percent - SIGNATURE_MARGIN)
+        compared = docs.select("doc_id", "text").join(likely.withColumnRenamed("id", "doc_id"), "doc_id")
+        return per_block(compared.mapInArrow(_block_sets, "block long, id long, payload binary"), similar, LINKS)
+
+    bands = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("weight"), F.posexplode("bands").alias("band", "key"))
+    groups = linked_groups(bands.select("id", "weight", F.xxhash64("band", "key").alias("bucket")), BLOCK_CLASSES, BLOCK_SHINGLES, links)
     representative = classes.join(groups, classes.doc_id == groups.node, "left").select(
         "set_a", "set_b", F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -4,6 +4,7 @@ A fast Hadamard rotation turns each vector; its nearest signed axis is a hash va
 make a bucket. A vector also enters the buckets of its next-best axes (multiprobe), so that near
 vectors on either side of a border still meet. All members of a bucket are compared by cosine in
 double precision. Components found this way are then compared in full, once, to count the links.
+Equal vectors take part as one, with their number.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.blocks import LINKS, blocks_to_compare, group_links, per_block
-from shelfcast.llm.components import connected_components
+from shelfcast.llm.blocks import LINKS, group_links, linked_groups, per_block
 from shelfcast.llm.frames import checkpointed
 
 LEAST_COSINE = 0.95
@@ -68,27 +68,31 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
     vector that is null, empty or zero, or holds null or non-finite numbers, links with nothing,
     and vectors of different lengths don't link.
     """
-    units = checkpointed(vectors.select("vec_id", "embedding").mapInArrow(_units, "id long, payload binary, buckets array<long>"))
-    members = units.select("id", F.lit(1).alias("weight"), F.explode("buckets").alias("bucket"))
+    units = vectors.select("vec_id", "embedding").mapInArrow(_units, "id long, payload binary, buckets array<long>")
+    units = checkpointed(units.withColumn("digest", F.sha2("payload", 256)))
+    classes = checkpointed(
+        units.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("payload").alias("payload"), F.first("buckets").alias("buckets"))
+    )
+    members = classes.select("id", F.lit(1).alias("weight"), F.explode(F.array_distinct("buckets")).alias("bucket"))
 
-    def links(ids: np.ndarray, payloads: list[bytes]) -> pa.RecordBatch:
+    def near(ids: np.ndarray, payloads: list[bytes]) -> pa.RecordBatch:
         x = np.stack([np.frombuffer(p) for p in payloads])
         return group_links(ids, x @ x.T >= least_cosine)
 
     def counts(ids: np.ndarray, payloads: list[bytes]) -> pa.RecordBatch:
-        x = np.stack([np.frombuffer(p[1:]) for p in payloads])
+        x = np.stack([np.frombuffer(p[9:]) for p in payloads])
+        copies = np.frombuffer(b"".join(p[1:9] for p in payloads), ">i8").astype(np.int64)
         part = np.frombuffer(b"".join(p[:1] for p in payloads), np.uint8)
         linked = x @ x.T >= least_cosine
         np.fill_diagonal(linked, False)
         if part.any():
             linked &= part[:, None] != part
-        return pa.record_batch({"id": pa.array(ids), "links": pa.array(linked.sum(1))})
+        return pa.record_batch({"id": pa.array(ids), "links": pa.array(linked @ copies)})
 
-    def compared(members: DataFrame) -> DataFrame:
-        where = blocks_to_compare(members, BLOCK_VECTORS, BLOCK_VECTORS)
-        return units.join(where, "id").select("id", "payload", F.explode("blocks").alias("block"))
+    def links(where: DataFrame) -> DataFrame:
+        return per_block(classes.join(where, "id").select("id", "payload", F.explode("blocks").alias("block")), near, LINKS)
 
-    groups = checkpointed(connected_components(per_block(compared(members), links, LINKS)))
+    groups = checkpointed(linked_groups(members, BLOCK_VECTORS, BLOCK_VECTORS, links))
     sizes = groups.groupBy("component_id").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("parts"))
     # Part p meets every part q. A block of one part counts the pairs inside it; a block of two
     # parts marks its members 1 and 2 and counts only the pairs between them.
@@ -96,12 +100,19 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
     in_parts = groups.join(checkpointed(sizes), "component_id").select("node", "component_id", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     side = F.when(F.col("part") == other, F.lit(b"\0")).when(F.col("part") < other, F.lit(b"\1")).otherwise(F.lit(b"\2"))
     blocks = in_parts.select(F.col("node").alias("id"), side.alias("side"), F.xxhash64("component_id", F.least("part", "other"), F.greatest("part", "other")).alias("block"))
-    n_links = per_block(units.join(blocks, "id").select("block", "id", F.concat("side", "payload").alias("payload")), counts, "id long, links long").groupBy("id").agg(F.sum("links").alias("n_links"))
+    copies = F.unhex(F.lpad(F.hex("copies"), 16, "0"))
+    others = per_block(classes.join(blocks, "id").select("block", "id", F.concat("side", copies, "payload").alias("payload")), counts, "id long, links long")
+    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    found = (
+        classes.select("digest", "id", "copies")
+        .join(groups.withColumnRenamed("node", "id"), "id", "left")
+        .join(others.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+        .select("digest", F.coalesce("component_id", "id").alias("component_id"), n_links.alias("n_links"))
+    )
     own = F.coalesce("component_id", "vec_id")
     return (
         vectors.select("vec_id")
-        .join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-        .join(n_links.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+        .join(units.select(F.col("id").alias("vec_id"), "digest").join(found, "digest"), "vec_id", "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), own.alias("component_id"), (own == F.col("vec_id")).alias("kept"))
     )
 
