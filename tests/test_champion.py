@@ -24,7 +24,9 @@ def source(spark, tmp_path_factory):
     new = panel.where("sku_id = 'A' AND week_start >= '2024-02-12'").withColumn("sku_id", F.lit("NEW"))
     panel = panel.unionByName(new.limit(20)).persist()
     patch = pytest.MonkeyPatch()
-    patch.setattr(stages, "weekly_panel", lambda spark, src, refresh=False: panel)
+    stored = stages.weekly_panel
+    patch.setattr(stages, "weekly_panel", lambda spark, src, refresh=False:
+                  panel if src == folder else stored(spark, src, refresh))
     yield folder, panel
     patch.undo()
 
