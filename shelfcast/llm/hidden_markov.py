@@ -1,10 +1,11 @@
 """Text likelihood under a hidden Markov model of words.
 
 Each word of a text comes from one of STATES latent states, which follow each other as a Markov
-chain. States are trained by Baum-Welch rounds, each over another share of the documents, with words
-hashed to BUCKETS. Then each word of the whole training text gets counts of its own for every state.
-In both steps the tasks send expected counts, which Spark adds up. A scaled forward recursion over
-the whole text gives its exact likelihood; each block of texts is sent the counts of its words.
+chain. States are trained by Baum-Welch rounds with words hashed to BUCKETS: first over one share of
+the documents after another, then over all of them. Then each word of the whole training text gets
+counts of its own for every state. In both steps the tasks send expected counts, which Spark adds
+up. A scaled forward recursion over the whole text gives its exact likelihood; each block of texts
+is sent the counts of its words.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from shelfcast.llm.frames import checkpointed
 #: STATES fits the low bits of a count's key, and BUCKETS is a power of two.
 STATE_BITS, BUCKETS, ROUNDS = 3, 1 << 13, 8
 STATES = 1 << STATE_BITS
+#: Training ends with so many rounds over the whole training text.
+WHOLE_ROUNDS = 2
 #: Training treats so many words in a row as a sequence; scoring never cuts a text's chain.
 SEGMENT = 64
 #: The forward recursion runs over so many words of a text side by side with its other parts.
@@ -151,21 +154,25 @@ def _summed(codes: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 
 
 def trained_states(docs: DataFrame) -> States:
-    """Train latent states on the column text, in rounds over one share of the rows after another."""
+    """Train latent states on the column text, in the end on all of it.
+
+    The first rounds take one share of the rows after another, which tells the states apart
+    cheaply. The rounds after them each count every row, so the states are those of the whole text.
+    """
     names = [f"s{k}" for k in range(STATES)]
     states = States.untrained()
-    for turn in range(ROUNDS):
+    share = F.pmod(F.xxhash64("text"), F.lit(ROUNDS))
+    for rows in [*(docs.where(share == turn) for turn in range(ROUNDS)), *[docs] * WHOLE_ROUNDS]:
 
         def count(batches: Iterator[pa.RecordBatch], states: States = states) -> Iterator[pa.RecordBatch]:
             total = np.zeros((BUCKETS + STATES + 1, STATES))
             for batch in batches:
                 for words, counts in _slices(_texts(batch.column(0))):
                     total += states.expected(words, counts)
-            rows = np.flatnonzero(total.any(1))
-            yield pa.record_batch([pa.array(rows), *map(pa.array, total[rows].T)], ["row", *names])
+            found = np.flatnonzero(total.any(1))
+            yield pa.record_batch([pa.array(found), *map(pa.array, total[found].T)], ["row", *names])
 
-        share = docs.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).select("text")
-        sums = share.mapInArrow(count, "row long, " + ", ".join(f"{n} double" for n in names)).groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
+        sums = rows.select("text").mapInArrow(count, "row long, " + ", ".join(f"{n} double" for n in names)).groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
         if len(sums):
             total = np.zeros((BUCKETS + STATES + 1, STATES))
             total[sums["row"]] = sums[names]

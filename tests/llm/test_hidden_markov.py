@@ -63,6 +63,16 @@ def test_states_learn_languages_and_base_counts_words(spark):
     assert len(new) == 60 and all(r["score"] > r["base_score"] + 15 for r in new)  # 80 words, nearly twice as likely each
 
 
+def test_states_come_from_the_whole_text(spark, monkeypatch):
+    rounds = []
+    from_counts = hm.States.from_counts
+    monkeypatch.setattr(hm.States, "from_counts", lambda counts: rounds.append(counts) or from_counts(counts))
+    docs = spark.createDataFrame([(i, f"w{i} a b") for i in range(100)], SCHEMA)
+    hm.trained_states(docs)
+    assert math.isclose(rounds[-1][: hm.BUCKETS].sum(), 400)  # three words and the end of each text
+    assert math.isclose(rounds[-1][-1].sum(), 100)
+
+
 def test_without_training_text_nothing_is_known(spark):
     got = hm.scored_documents(spark.createDataFrame([(1, "a b"), (2, None)], SCHEMA), F.lit(False)).collect()
     assert {(r["doc_id"], r["n_tokens"], r["n_known"], r["base_score"], abs(r["score"]) < 1e-9) for r in got} == {(1, 3, 0, 0.0, True), (2, 1, 0, 0.0, True)}
