@@ -29,3 +29,16 @@ def test_product_texts_join_after_the_windows(spark):
     assert "product_name" not in steps[steps.index("Window"):steps.rindex("Window")]
     row = daily.first()
     assert (row["product_name"], row["is_holiday"], row["on_hand_units"], row["reorder_point"]) == ("Lamp", 1, 5.0, 4.0)
+
+
+def test_place_and_stock_come_from_one_scan_of_the_days(spark):
+    sales = spark.createDataFrame([("a", 1, 2.0), ("a", 1, 1.0), ("a", 4, 3.0), ("b", 2, 5.0)],
+                                  "sku_id string, d int, units_sold double").selectExpr(
+        "date_add(DATE'2024-01-01', d) date", "sku_id", "units_sold", "1D unit_price", "0 promotion",
+        "1D revenue", "TIMESTAMP'2024-01-09 00:00:00' loaded_at")
+    stock = spark.sql("SELECT date_add(DATE'2024-01-01', d) date, 'a' sku_id, 10D * d on_hand_units, 0D on_order_units, "
+                      "7D lead_time_days, 4D reorder_point, 2D safety_level FROM VALUES (0), (3), (5) t(d)")
+    got = joins.with_place_and_stock(sales, stock)
+    assert plan(got).count("Aggregate [") == 1
+    rows = {(r["sku_id"], r["sku_row"], r["units_sold"], r["on_hand_units"]) for r in got.collect()}
+    assert rows == {("a", 1, 1.0, 0.0), ("a", 2, 2.0, 0.0), ("a", 3, 3.0, 30.0), ("b", 1, 5.0, None)}
