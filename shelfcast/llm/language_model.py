@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -99,8 +100,8 @@ def _slices(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, list[str
         yield first, held
 
 
-def run_counts(docs: DataFrame) -> DataFrame:
-    """How often each run occurs in both readings of the texts: run and n."""
+def run_counts(*parts: DataFrame) -> DataFrame:
+    """How often each run occurs in both readings of the texts: run, and n, n1 and so on for each part."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pd.Series] = []
@@ -116,54 +117,68 @@ def run_counts(docs: DataFrame) -> DataFrame:
         if held:
             yield from _counts(held)
 
-    return docs.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    names = [f"n{k or ''}" for k in range(len(parts))]
+    found = []
+    for own, docs in zip(names, parts):
+        counted = docs.select("text").mapInArrow(count, "run long, found long")
+        found.append(counted.select("run", *((F.col("found") if name == own else F.lit(0).cast("long")).alias(name) for name in names)))
+    return reduce(DataFrame.unionByName, found).groupBy("run").agg(*(F.sum(name).alias(name) for name in names))
 
 
 def _counts(held: list[pd.Series]) -> Iterator[pa.RecordBatch]:
     total = pd.concat(held).groupby(level=0, sort=False).sum()
     for at in range(0, len(total), 100_000):
         part = total.iloc[at : at + 100_000]
-        yield pa.record_batch({"run": pa.array(part.index.to_numpy(np.int64)), "n": pa.array(part.to_numpy(np.int64))})
+        yield pa.record_batch({"run": pa.array(part.index.to_numpy(np.int64)), "found": pa.array(part.to_numpy(np.int64))})
 
 
-def _discounts(counts: DataFrame) -> list[float]:
-    """What to take from counts of 1, 2 and 3 or more, from how many runs have counts 1 to 4."""
-    row = counts.agg(*(F.count_if(F.col("n") == k) for k in range(1, 5))).first()
-    n1, n2, n3, n4 = (max(1, x) for x in row)
-    y = n1 / (n1 + 2 * n2)
-    return [min(k - 0.05, max(0.05, d)) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
+def _discounts(counts: DataFrame) -> list[list[float]]:
+    """What to take from each part's counts of 1, 2 and 3 or more, from how many runs have counts 1 to 4."""
+    row = counts.agg(*(F.count_if(F.col(n) == k) for n in counts.columns[1:] for k in range(1, 5))).first()
+    found = []
+    for at in range(0, len(row), 4):
+        n1, n2, n3, n4 = (max(1, x) for x in row[at : at + 4])
+        y = n1 / (n1 + 2 * n2)
+        found.append([min(k - 0.05, max(0.05, d)) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))])
+    return found
 
 
 def _discount(n: Column, by: list[float]) -> Column:
-    return F.when(n == 1, by[0]).when(n == 2, by[1]).otherwise(by[2])
+    return F.when(n == 1, by[0]).when(n == 2, by[1]).when(n > 2, by[2]).otherwise(0.0)
 
 
 def run_probabilities(seen: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Log probability of each run's last character after the others: run and log_p.
+    """Log probability of each run's last character after the others: run, and log_p, log_p1 and so on.
 
-    ``seen`` lists the runs wanted; ``trusted`` has run and n of the text the model learns from.
+    ``seen`` lists the runs wanted; ``trusted`` has the :func:`run_counts` of the texts to learn from,
+    and each of its parts gives a model. All models share the joins, so the runs are dealt out once.
     """
+    names = trusted.columns[1:]
+    parts = range(len(names))
     counts = [checkpointed(trusted)]
     for length in range(ORDER - 1, 0, -1):
         ending = F.col("run").bitwiseAND(F.lit((1 << UNIT_BITS * length) - 1))
-        counts.append(checkpointed(counts[-1].groupBy(ending.alias("run")).agg(F.count("*").alias("n"))))
+        counts.append(checkpointed(counts[-1].groupBy(ending.alias("run")).agg(*(F.count_if(F.col(n) > 0).alias(n) for n in names))))
     p = None
     for length in range(1, ORDER + 1):
         own = counts[ORDER - length]
-        by = _discounts(own)
+        discounts = [_discount(F.col(n), by) for n, by in zip(names, _discounts(own))]
         ending = F.col("run") if length == ORDER else F.col("run").bitwiseAND(F.lit((1 << UNIT_BITS * length) - 1))
         context = F.shiftrightunsigned("run", UNIT_BITS)
-        contexts = own.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(_discount(F.col("n"), by)).alias("freed"))
+        totals = [F.nullif(F.sum(names[k]), F.lit(0)).alias(f"total_{k}") for k in parts]
+        contexts = own.groupBy(context.alias("context")).agg(*totals, *(F.sum(discounts[k]).alias(f"freed_{k}") for k in parts))
         wanted = seen.select(ending.alias("run")).distinct().withColumn("context", context)
         found = wanted.join(own, "run", "left").join(contexts, "context", "left")
+        direct = [F.coalesce((F.col(names[k]) - discounts[k]) / F.col(f"total_{k}"), F.lit(0.0)).alias(f"direct_{k}") for k in parts]
+        left = [F.coalesce(F.col(f"freed_{k}") / F.col(f"total_{k}"), F.lit(1.0)).alias(f"left_{k}") for k in parts]
+        found = found.select("run", *direct, *left)
         if p is None:
-            found = found.withColumn("p", F.lit(2.0**-UNIT_BITS))
+            found = found.withColumns({f"p_{k}": F.lit(2.0**-UNIT_BITS) for k in parts})
         else:
             shorter = F.col("run").bitwiseAND(F.lit((1 << UNIT_BITS * (length - 1)) - 1))
-            found = found.withColumn("shorter", shorter).join(p.withColumnRenamed("run", "shorter"), "shorter")
-        direct = F.coalesce((F.col("n") - _discount(F.col("n"), by)) / F.col("total"), F.lit(0.0))
-        p = found.select("run", (direct + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("p")).alias("p"))
-    return p.select("run", F.log("p").cast("float").alias("log_p"))
+            found = found.join(p.withColumnRenamed("run", "shorter"), shorter == F.col("shorter"))
+        p = found.select("run", *((F.col(f"direct_{k}") + F.col(f"left_{k}") * F.col(f"p_{k}")).alias(f"p_{k}") for k in parts))
+    return p.select("run", *(F.log(f"p_{k}").cast("float").alias(f"log_p{k or ''}") for k in parts))
 
 
 def _perplexities(texts: list[str | None], runs: np.ndarray, logs: np.ndarray) -> list[pa.Array]:
@@ -177,14 +192,15 @@ def _perplexities(texts: list[str | None], runs: np.ndarray, logs: np.ndarray) -
     return found
 
 
-def log_perplexities(docs: DataFrame, seen: DataFrame, trusted: DataFrame) -> DataFrame:
+def log_perplexities(parts: list[DataFrame], seen: DataFrame, trusted: list[DataFrame]) -> DataFrame:
     """doc_id, log_perplexity for each word's class and spelling, that for each character.
 
-    ``seen`` has all runs of the documents. Both values are under the model of the trusted texts,
-    and null for a text without words or characters.
+    Each part of the documents is judged by a model of the trusted texts in the same place.
+    ``seen`` has all runs of the documents. Both values are null for a text without words or characters.
     """
-    table = checkpointed(run_probabilities(seen, run_counts(trusted)))
-    return (_scored_with if table.count() <= BROADCAST_RUNS else _scored_in_groups)(docs, table)
+    table = checkpointed(run_probabilities(seen, run_counts(*trusted)))
+    scored = _scored_with if table.count() <= BROADCAST_RUNS else _scored_in_groups
+    return reduce(DataFrame.unionByName, (scored(docs, table.select("run", F.col(f"log_p{k or ''}").alias("log_p"))) for k, docs in enumerate(parts)))
 
 
 _SCORES = "doc_id long, log_perplexity double, spelling double"
@@ -251,9 +267,11 @@ def judged_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     trusted_ids = trusted_ids.select("doc_id").distinct()
     # Labels grow with the documents, so this join deals out both sides at every size.
     trusted = docs.select("doc_id", "text").where(listed(trusted_ids)).join(trusted_ids.hint("merge"), "doc_id", "left_semi")
+    # A task adds up the runs of all its texts, so few large tasks pass on far fewer rows than many small ones.
+    trusted = trusted.coalesce(max(1, docs.rdd.getNumPartitions()))
     seen = checkpointed(run_counts(docs).select("run"))
     second = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
-    perplexities = log_perplexities(docs.where(~second), seen, trusted.where(second)).unionByName(log_perplexities(docs.where(second), seen, trusted.where(~second)))
+    perplexities = log_perplexities([docs.where(~second), docs.where(second)], seen, [trusted.where(second), trusted.where(~second)])
     size = sum((F.length("text") >= n).cast("int") for n in LENGTHS).alias("size")
     scored = checkpointed(docs.select("doc_id", "lang", F.coalesce("lang", F.lit("")).alias("group"), size).join(perplexities, "doc_id"))
     sample = scored.join(trusted_ids, "doc_id", "left_semi")

@@ -195,6 +195,15 @@ def test_probabilities_of_seen_contexts_sum_to_one(spark):
     assert 0.95 < np.exp(logs).sum() <= 1.0001
 
 
+def test_models_of_two_bodies_of_text_share_one_table(spark):
+    bodies = [spark.createDataFrame([(text,)], "text string") for text in ("abracadabra abra cadabra", "barbara barb bar aaaaabbbb")]
+    seen = language_model.run_counts(*bodies, spark.createDataFrame([("zzz unseen",)], "text string")).select("run")
+    table = lambda *parts: language_model.run_probabilities(seen, language_model.run_counts(*parts)).toPandas().set_index("run").sort_index()
+    both, alone = table(*bodies), [table(body)["log_p"] for body in bodies]
+    assert len(both) == seen.count() and not np.allclose(*alone)
+    assert np.allclose(both["log_p"], alone[0]) and np.allclose(both["log_p1"], alone[1])
+
+
 def test_toxicity_finds_insults_anywhere_in_long_texts(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "BATCHES", 120)
     rng = random.Random(4)
