@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shelfcast.operators import joins, sequence
+from shelfcast.operators import clean, joins, sequence
 
 
 def plan(df):
@@ -42,3 +42,18 @@ def test_place_and_stock_come_from_one_scan_of_the_days(spark):
     assert plan(got).count("Aggregate [") == 1
     rows = {(r["sku_id"], r["sku_row"], r["units_sold"], r["on_hand_units"]) for r in got.collect()}
     assert rows == {("a", 1, 1.0, 0.0), ("a", 2, 2.0, 0.0), ("a", 3, 3.0, 30.0), ("b", 1, 5.0, None)}
+
+
+def physical(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+SALES = ("sku_id string, date date, loaded_at timestamp, units_sold double, unit_price double, revenue double, "
+         "promotion int, on_hand_units double")
+
+
+def test_sales_are_dealt_out_before_equal_rows_are_sought(spark):
+    found = clean.distinct_sales(spark.createDataFrame([("a", None, None, 1.0, 1.0, 1.0, 0, 1.0)] * 2, SALES))
+    steps = physical(found)
+    assert steps.count("Exchange") == 1 and steps.index("Exchange") > steps.rindex("HashAggregate")
+    assert found.count() == 1
