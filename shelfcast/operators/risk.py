@@ -302,9 +302,11 @@ def sku_supply_risk(daily: DataFrame, overstock_days=(8.0, 6.0, 4.0)) -> DataFra
     """Per-SKU days of supply from sales history with tiered scores and money at risk.
 
     One grouped aggregation over the daily table (partial aggregation runs
-    map-side); stock is the SKU's last row's on-hand count, null as 0.
+    map-side); stock is the SKU's last row's on-hand count, null as 0. Row numbers,
+    where the daily rows have them, spare Spark sorting all rows for it.
     """
-    order = F.struct("date", "loaded_at", "units_sold", "unit_price", "revenue", "promotion")
+    order = F.col("sku_row") if "sku_row" in daily.columns else F.struct(
+        "date", "loaded_at", "units_sold", "unit_price", "revenue", "promotion")
     agg = daily.groupBy("sku_id").agg(
         F.max_by(F.coalesce(F.col("on_hand_units"), F.lit(0.0)), order).alias("_i"),
         F.avg("units_sold").alias("_d"),

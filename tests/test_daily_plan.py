@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shelfcast.operators import clean, joins, sequence
+from shelfcast.operators import clean, joins, risk, sequence
 
 
 def plan(df):
@@ -57,3 +57,10 @@ def test_sales_are_dealt_out_before_equal_rows_are_sought(spark):
     steps = physical(found)
     assert steps.count("Exchange") == 1 and steps.index("Exchange") > steps.rindex("HashAggregate")
     assert found.count() == 1
+
+
+def test_supply_risk_of_numbered_rows_needs_no_sort(spark):
+    rows = spark.createDataFrame([("a", None, None, 1.0, 1.0, 1.0, 0, 9.0), ("a", None, None, 1.0, 1.0, 1.0, 0, 5.0)], SALES)
+    found = risk.sku_supply_risk(rows.withColumn("sku_row", F.col("on_hand_units").cast("long")))
+    assert "Sort" not in physical(found)
+    assert found.first()["current_inventory"] == 9.0
